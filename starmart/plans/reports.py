@@ -135,3 +135,80 @@ def monthly_sales_calendar_growth(spark: SparkSession, data_dir: str) -> DataFra
         "country", "month", "total_revenue", "previous_month_revenue",
         growth_pct("total_revenue", "previous_month_revenue").alias("revenue_mom_growth"),
     ).orderBy("country", "month")
+
+
+# ---- reference SQL (DuckDB, over the landed feed registered as raw_transactions) ---------
+
+_LOCATED_FACTS_SQL = """
+WITH f AS (
+  SELECT *, CAST(timezone('UTC', order_datetime) AS DATE) AS order_date,
+    CAST(total_amount AS DOUBLE) AS amount,
+    (full_name IS NOT NULL AND marital_status IS NOT NULL AND gender IS NOT NULL AND birthdate IS NOT NULL) AS has_customer,
+    (address IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL) AS has_location
+  FROM raw_transactions
+)"""
+
+CUSTOMER_DEMOGRAPHICS_SQL = _LOCATED_FACTS_SQL + """,
+country_rev AS (SELECT country, SUM(amount) AS rev FROM f WHERE has_location GROUP BY country),
+g AS (
+  SELECT country,
+    CASE WHEN age < 18 THEN 'Teens' WHEN age < 35 THEN 'Young Adults'
+         WHEN age < 50 THEN 'Middle-Aged Adults' ELSE 'Senior Adults' END AS age_group,
+    gender, COUNT(DISTINCT (full_name, marital_status, gender, birthdate)) AS customer_count,
+    COUNT(*) AS order_count, SUM(amount) AS total_revenue
+  FROM (SELECT *, 2024 - CAST(year(birthdate) AS INTEGER) AS age FROM f WHERE has_location AND has_customer)
+  GROUP BY 1, 2, 3
+)
+SELECT g.country, g.age_group, g.gender, g.customer_count, g.order_count, g.total_revenue,
+  ROUND(100 * g.total_revenue / NULLIF(c.rev, 0), 2) AS revenue_pct_share
+FROM g JOIN country_rev c USING (country)
+ORDER BY g.country, revenue_pct_share DESC
+"""
+
+_MONTHLY_SQL = _LOCATED_FACTS_SQL + """,
+firsts AS (
+  SELECT full_name, marital_status, gender, birthdate, MIN(order_date) AS first_order_date
+  FROM f WHERE has_customer GROUP BY 1, 2, 3, 4
+),
+located AS (
+  SELECT f.*, date_trunc('month', f.order_date) AS m, x.first_order_date
+  FROM f LEFT JOIN firsts x
+    ON f.has_customer AND f.full_name = x.full_name AND f.marital_status = x.marital_status
+   AND f.gender = x.gender AND f.birthdate = x.birthdate
+  WHERE f.has_location
+),
+monthly AS (
+  SELECT country, m, COUNT(*) AS order_count,
+    COUNT(DISTINCT CASE WHEN m IS NOT NULL AND has_customer AND {rule}
+                        THEN (full_name, marital_status, gender, birthdate) END) AS new_customers,
+    SUM(amount) AS total_revenue
+  FROM located GROUP BY 1, 2
+)
+SELECT country, CAST(m AS TIMESTAMP) AS month, order_count, new_customers, total_revenue,
+  ROUND(100 * (total_revenue - LAG(total_revenue) OVER w) / NULLIF(LAG(total_revenue) OVER w, 0), 2) AS revenue_mom_growth
+FROM monthly
+WINDOW w AS (PARTITION BY country ORDER BY m NULLS FIRST)
+ORDER BY country, m NULLS FIRST
+"""
+
+MONTHLY_SALES_SQL = _MONTHLY_SQL.replace("{rule}", "day(first_order_date) = 1")
+MONTHLY_SALES_FIRST_MONTH_SQL = _MONTHLY_SQL.replace("{rule}", "date_trunc('month', first_order_date) = m")
+
+COUNTRY_SALES_TOTALS_SQL = _LOCATED_FACTS_SQL + """
+SELECT country,
+  COUNT(DISTINCT CASE WHEN has_customer THEN (full_name, marital_status, gender, birthdate) END) AS total_customers,
+  COUNT(*) AS total_orders, SUM(amount) AS total_sales
+FROM f WHERE has_location GROUP BY country
+"""
+
+MONTHLY_SALES_CALENDAR_GROWTH_SQL = _LOCATED_FACTS_SQL + """,
+monthly AS (
+  SELECT country, CAST(date_trunc('month', order_date) AS DATE) AS month, SUM(amount) AS total_revenue
+  FROM f WHERE has_location AND order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.country, a.month, a.total_revenue, b.total_revenue AS previous_month_revenue,
+  ROUND(100 * (a.total_revenue - b.total_revenue) / NULLIF(b.total_revenue, 0), 2) AS revenue_mom_growth
+FROM monthly a LEFT JOIN monthly b
+  ON a.country = b.country AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+ORDER BY a.country, a.month
+"""
