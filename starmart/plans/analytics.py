@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions import age_from, age_group, growth_pct, iso_weekday, pct, round2, utc_hour
 from starmart.operators.ranking import count_below
-from starmart.plans.feed import CUSTOMER_COLS, GEO_COLS, PRODUCT_COLS, customer_struct, facts, product_struct
+from starmart.plans.feed import (
+    CUSTOMER_COLS, FACTS_SQL, GEO_COLS, PRODUCT_COLS, age_group_sql, customer_struct, facts, product_struct,
+)
 from starmart.plans.star import AS_OF
 
 
@@ -255,3 +257,162 @@ def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str, accu
         F.count(F.lit(1)).alias("n_amounts"),
         F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("category", "n_amounts", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+# ---- reference SQL (DuckDB, over the landed feed registered as raw_transactions) ---------
+
+_F = "WITH f AS (" + FACTS_SQL + ")\n"
+_CUST = "full_name, marital_status, gender, birthdate"
+_PROD = "product_code, name, brand, category"
+_GEO = "address, city, state, country"
+
+CUSTOMER_FIRST_ORDERS_SQL = _F + f"""
+SELECT {_CUST}, MIN(order_date) AS first_order_date, day(MIN(order_date)) = 1 AS on_month_start, COUNT(*) AS fact_count
+FROM f WHERE has_customer GROUP BY ALL
+"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = _F + f""",
+firsts AS (SELECT {_CUST}, MIN(order_date) AS d FROM f WHERE has_customer GROUP BY ALL),
+m AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS new_customers FROM firsts WHERE d IS NOT NULL GROUP BY 1)
+SELECT month, new_customers, CAST(SUM(new_customers) OVER (ORDER BY month) AS BIGINT) AS cumulative_customers FROM m
+"""
+
+COHORT_RETENTION_SQL = _F + f""",
+act AS (SELECT DISTINCT {_CUST}, month FROM f WHERE has_customer AND order_date IS NOT NULL),
+coh AS (SELECT {_CUST}, MIN(month) AS cohort_month FROM act GROUP BY ALL),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM coh GROUP BY 1),
+cnt AS (
+  SELECT c.cohort_month, a.month AS activity_month, COUNT(*) AS active_customers
+  FROM act a JOIN coh c USING (full_name, marital_status, gender, birthdate) GROUP BY 1, 2
+)
+SELECT cohort_month, activity_month,
+  CAST(datediff('month', cohort_month, activity_month) AS INTEGER) AS months_since,
+  active_customers, cohort_size, ROUND(100.0 * active_customers / cohort_size, 2) AS retention_pct
+FROM cnt JOIN sizes USING (cohort_month)
+"""
+
+DAILY_REVENUE_BY_COUNTRY_SQL = _F + """
+SELECT country, order_date, COUNT(*) AS order_count, CAST(SUM(total_quantity) AS BIGINT) AS total_quantity,
+  SUM(amount) AS total_revenue
+FROM f WHERE has_location AND order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+MOVING_AVERAGE_DAILY_REVENUE_SQL = _F + """,
+d AS (SELECT country, order_date, SUM(amount) AS total_revenue FROM f
+      WHERE has_location AND order_date IS NOT NULL GROUP BY 1, 2)
+SELECT country, order_date, total_revenue,
+  SUM(total_revenue) OVER w AS revenue_7d, SUM(total_revenue) OVER w / 7.0 AS avg_7d,
+  CAST(COUNT(*) OVER w AS INTEGER) AS days_with_sales_7d
+FROM d WINDOW w AS (PARTITION BY country ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = _F + """,
+m AS (SELECT category, month, COUNT(*) AS order_count, CAST(SUM(total_quantity) AS BIGINT) AS total_quantity,
+      SUM(amount) AS total_revenue FROM f WHERE has_product AND order_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, ROUND(100 * (total_revenue - LAG(total_revenue) OVER w) / NULLIF(LAG(total_revenue) OVER w, 0), 2) AS revenue_growth
+FROM m WINDOW w AS (PARTITION BY category ORDER BY month)
+"""
+
+TOP_PRODUCTS_BY_COUNTRY_SQL = _F + f""",
+p AS (SELECT country, {_PROD}, SUM(amount) AS total_revenue, COUNT(*) AS order_count
+      FROM f WHERE has_product AND has_location GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY total_revenue DESC NULLS LAST,
+        product_code, name, brand, category) AS INTEGER) AS rank FROM p)
+SELECT country, rank, {_PROD}, total_revenue, order_count FROM r WHERE rank <= 10
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = _F + f"""
+SELECT {_CUST}, COUNT(*) AS order_count, SUM(amount) AS total_revenue, CAST(SUM(total_quantity) AS BIGINT) AS total_quantity,
+  MIN(order_datetime) AS first_order_at, MAX(order_datetime) AS last_order_at,
+  COUNT(DISTINCT order_date) AS active_days, COUNT(DISTINCT country) AS country_count
+FROM f WHERE has_customer GROUP BY ALL
+"""
+
+RFM_SCORES_SQL = _F + f""",
+b AS (SELECT {_CUST}, CAST(DATE '2024-06-30' - MAX(order_date) AS INTEGER) AS recency_days,
+        COUNT(*) AS frequency, COALESCE(SUM(amount), 0) AS monetary
+      FROM f WHERE has_customer GROUP BY ALL HAVING MAX(order_date) IS NOT NULL),
+n AS (SELECT COUNT(*) AS n FROM b)
+SELECT {_CUST}, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / n) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INTEGER) AS m_score
+FROM b, n
+"""
+
+REPEAT_PURCHASE_RATE_SQL = _F + f""",
+p AS (SELECT country, {_CUST}, COUNT(DISTINCT order_datetime) AS t FROM f WHERE has_customer AND has_location GROUP BY ALL)
+SELECT country, COUNT(*) AS customers, COUNT(*) FILTER (WHERE t >= 2) AS repeat_customers,
+  ROUND(100.0 * COUNT(*) FILTER (WHERE t >= 2) / COUNT(*), 2) AS repeat_rate
+FROM p GROUP BY country
+"""
+
+DEMOGRAPHIC_CATEGORY_MIX_SQL = _F + f""",
+a AS (SELECT *, {age_group_sql("(2024 - CAST(year(birthdate) AS INTEGER))")} AS age_group
+      FROM f WHERE has_customer AND has_product),
+m AS (SELECT age_group, category, COUNT(DISTINCT ({_CUST})) AS customer_count, SUM(amount) AS total_revenue FROM a GROUP BY 1, 2)
+SELECT *, ROUND(100 * total_revenue / NULLIF(SUM(total_revenue) OVER (PARTITION BY age_group), 0), 2) AS revenue_share FROM m
+"""
+
+LOCATION_REVENUE_RANK_SQL = _F + f""",
+l AS (SELECT {_GEO}, COUNT(*) AS order_count, SUM(amount) AS total_revenue FROM f WHERE has_location GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY country ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank FROM l
+"""
+
+REVENUE_ROLLUP_GEO_SQL = _F + """
+SELECT CASE GROUPING(country, state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'total' END AS level,
+  country, state, city, COUNT(*) AS order_count, SUM(amount) AS total_revenue
+FROM f WHERE has_location GROUP BY ROLLUP (country, state, city)
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = _F + """,
+d AS (SELECT category, total_quantity, COUNT(*) AS fact_count FROM f
+      WHERE has_product AND total_quantity IS NOT NULL GROUP BY 1, 2)
+SELECT *, ROUND(100.0 * fact_count / SUM(fact_count) OVER (PARTITION BY category), 2) AS share_pct FROM d
+"""
+
+BRAND_SHARE_WITHIN_CATEGORY_SQL = _F + f""",
+b AS (SELECT category, brand, COUNT(DISTINCT ({_PROD})) AS product_count, SUM(amount) AS total_revenue
+      FROM f WHERE has_product GROUP BY 1, 2)
+SELECT *, ROUND(100 * total_revenue / NULLIF(SUM(total_revenue) OVER (PARTITION BY category), 0), 2) AS revenue_share FROM b
+"""
+
+CUSTOMER_ORDER_INTERVALS_SQL = _F + f""",
+d AS (SELECT DISTINCT {_CUST}, order_date FROM f WHERE has_customer AND order_date IS NOT NULL),
+g AS (SELECT *, order_date - LAG(order_date) OVER (PARTITION BY {_CUST} ORDER BY order_date) AS gap FROM d)
+SELECT {_CUST}, COUNT(*) AS order_days, CAST((MAX(order_date) - MIN(order_date)) AS DOUBLE) / (COUNT(*) - 1) AS mean_gap_days,
+  CAST(MAX(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+PRODUCT_MONTHLY_SELLING_PRICE_SQL = _F + f""",
+m AS (SELECT {_PROD}, month, CAST(SUM(total_quantity) AS BIGINT) AS units, SUM(amount) AS revenue
+      FROM f WHERE has_product AND order_date IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, ROUND(revenue / NULLIF(units, 0), 2) AS avg_price FROM m)
+SELECT *, ROUND(100 * (avg_price - LAG(avg_price) OVER w) / NULLIF(LAG(avg_price) OVER w, 0), 2) AS price_change_pct
+FROM p WINDOW w AS (PARTITION BY {_PROD} ORDER BY month)
+"""
+
+REVENUE_BY_WEEKDAY_HOUR_SQL = _F + """
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, CAST(hour(timezone('UTC', order_datetime)) AS INTEGER) AS hour,
+  COUNT(*) AS order_count, SUM(amount) AS total_revenue, AVG(amount) AS avg_amount
+FROM f WHERE order_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = _F + f""",
+c AS (SELECT *, MIN(month) OVER (PARTITION BY {_CUST}) AS first_month FROM f WHERE has_customer AND order_date IS NOT NULL)
+SELECT month, CASE WHEN month = first_month THEN 'new' ELSE 'returning' END AS customer_type,
+  COUNT(DISTINCT ({_CUST})) AS customers, COUNT(*) AS order_count, SUM(amount) AS total_revenue
+FROM c GROUP BY 1, 2
+"""
+
+REVENUE_PIVOT_AGE_GENDER_SQL = _F + f""",
+a AS (SELECT *, {age_group_sql("(2024 - CAST(year(birthdate) AS INTEGER))")} AS age_group
+      FROM f WHERE has_customer AND has_location)
+SELECT country, age_group,
+  SUM(amount) FILTER (WHERE gender = 'Male') AS male_revenue,
+  SUM(amount) FILTER (WHERE gender = 'Female') AS female_revenue,
+  SUM(amount) FILTER (WHERE gender = 'Other') AS other_revenue,
+  SUM(amount) AS total_revenue
+FROM a GROUP BY 1, 2
+"""

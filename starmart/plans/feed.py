@@ -52,5 +52,9 @@ FACTS_SQL = """
   FROM raw_transactions
 """
 
-AGE_GROUP_SQL = """CASE WHEN age < 18 THEN 'Teens' WHEN age < 35 THEN 'Young Adults'
-    WHEN age < 50 THEN 'Middle-Aged Adults' ELSE 'Senior Adults' END"""
+
+
+def age_group_sql(age: str) -> str:
+    """SQL for the four age bands of an age expression."""
+    return (f"CASE WHEN {age} < 18 THEN 'Teens' WHEN {age} < 35 THEN 'Young Adults' "
+            f"WHEN {age} < 50 THEN 'Middle-Aged Adults' ELSE 'Senior Adults' END")

@@ -141,3 +141,69 @@ def orphan_generator_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = [F.col(f"_m_{c}").isNull().alias(n) for c, n in
              (("product_id", "missing_product"), ("location_id", "missing_location"), ("customer_id", "missing_customer"))]
     return out.select("order_id", *flags).where("missing_product OR missing_location OR missing_customer")
+
+
+# ---- reference SQL (DuckDB, over the landed feed registered as raw_transactions) ---------
+
+_ALL18 = ", ".join(LANDED_COLUMNS)
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT {_ALL18},
+    CASE WHEN order_datetime IS NULL THEN 'missing_order_time'
+         WHEN order_datetime > landed_at THEN 'future_order_time'
+         WHEN total_quantity IS NULL OR total_quantity <= 0 THEN 'bad_quantity'
+         WHEN total_amount IS NULL OR total_amount < 0 THEN 'bad_amount' END AS reason
+  FROM raw_transactions) WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_TRANSACTION_ROWS_SQL = f"""
+SELECT {_ALL18}, COUNT(*) AS copies FROM raw_transactions GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+LATE_ARRIVING_ROWS_SQL = """
+SELECT source_file, COUNT(*) AS row_count,
+  COUNT(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(order_datetime) > 48 * 3600000000) AS late_rows,
+  MAX(epoch_us(landed_at) - epoch_us(order_datetime)) / 3600000000.0 AS max_delay_hours,
+  CAST(timezone('UTC', MIN(order_datetime)) AS DATE) AS earliest_order_date
+FROM raw_transactions GROUP BY source_file
+"""
+
+FILE_ARRIVAL_AUDIT_SQL = """
+SELECT source_file, MAX(landed_at) AS landed_at, COUNT(*) AS row_count,
+  MIN(order_datetime) AS min_order_datetime, MAX(order_datetime) AS max_order_datetime,
+  COUNT(*) FILTER (WHERE order_datetime IS NULL) AS null_time_rows, SUM(CAST(total_amount AS DOUBLE)) AS total_amount
+FROM raw_transactions GROUP BY source_file
+"""
+
+PRODUCT_CODE_CASE_CONFLICTS_SQL = """
+SELECT upper(product_code) AS code_upper, COUNT(DISTINCT product_code) AS spellings, COUNT(*) AS fact_count
+FROM raw_transactions WHERE product_code IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT product_code) >= 2
+"""
+
+MARITAL_STATUS_SPLITS_SQL = """
+SELECT full_name, gender, birthdate, COUNT(DISTINCT marital_status) AS status_count,
+  list_sort(list_distinct(list(marital_status))) AS statuses,
+  arg_min(marital_status, (order_datetime, marital_status)) FILTER (WHERE order_datetime IS NOT NULL) AS first_status
+FROM raw_transactions
+WHERE full_name IS NOT NULL AND gender IS NOT NULL AND birthdate IS NOT NULL AND marital_status IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT marital_status) >= 2
+"""
+
+ORPHAN_GENERATOR_ORDERS_SQL = """
+SELECT o.order_id, p.product_id IS NULL AS missing_product, l.location_id IS NULL AS missing_location,
+  c.customer_id IS NULL AS missing_customer
+FROM src_orders o
+LEFT JOIN src_products p ON o.product_id = p.product_id
+LEFT JOIN src_locations l ON o.location_id = l.location_id
+LEFT JOIN src_customers c ON o.customer_id = c.customer_id
+WHERE p.product_id IS NULL OR l.location_id IS NULL OR c.customer_id IS NULL
+"""
+
+PROFILE_LANDING_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT({c}) AS null_count, "
+    f"COUNT(DISTINCT {c}) AS distinct_count, "
+    + (f"CAST(MIN(length({c})) AS INTEGER) AS min_length, CAST(MAX(length({c})) AS INTEGER) AS max_length "
+       if f.dataType.simpleString() == "string" else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length ")
+    + "FROM raw_transactions"
+    for c, f in zip(LANDED_COLUMNS, LANDED_SCHEMA.fields))

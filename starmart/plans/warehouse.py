@@ -157,3 +157,77 @@ def partitions_touched_by_batch(spark: SparkSession, data_dir: str) -> DataFrame
         "batch_date", "order_date", "row_count",
         F.when(F.col("order_date").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.datediff("batch_date", "order_date") > 1).alias("is_late"))
+
+
+# ---- reference SQL (DuckDB, over the landed feed registered as raw_transactions) ---------
+
+UNKEYED_FACT_ROWS_SQL = """
+WITH t AS (SELECT COUNT(*) AS n FROM raw_transactions),
+u AS (
+  SELECT 'customer' AS dimension,
+    COUNT(*) FILTER (WHERE full_name IS NULL OR marital_status IS NULL OR gender IS NULL OR birthdate IS NULL) AS unkeyed_rows,
+    SUM(CAST(total_amount AS DOUBLE)) FILTER (WHERE full_name IS NULL OR marital_status IS NULL OR gender IS NULL OR birthdate IS NULL) AS unkeyed_revenue
+  FROM raw_transactions
+  UNION ALL
+  SELECT 'product',
+    COUNT(*) FILTER (WHERE product_code IS NULL OR name IS NULL OR brand IS NULL OR category IS NULL),
+    SUM(CAST(total_amount AS DOUBLE)) FILTER (WHERE product_code IS NULL OR name IS NULL OR brand IS NULL OR category IS NULL)
+  FROM raw_transactions
+  UNION ALL
+  SELECT 'location',
+    COUNT(*) FILTER (WHERE address IS NULL OR city IS NULL OR state IS NULL OR country IS NULL),
+    SUM(CAST(total_amount AS DOUBLE)) FILTER (WHERE address IS NULL OR city IS NULL OR state IS NULL OR country IS NULL)
+  FROM raw_transactions
+)
+SELECT dimension, unkeyed_rows, unkeyed_revenue, ROUND(100.0 * unkeyed_rows / n, 2) AS share_pct FROM u, t
+"""
+
+PARTITIONS_TOUCHED_BY_BATCH_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS batch_date,
+                  CAST(timezone('UTC', order_datetime) AS DATE) AS order_date FROM raw_transactions)
+SELECT batch_date, order_date, COUNT(*) AS row_count,
+  CASE WHEN order_date IS NULL THEN NULL ELSE batch_date - order_date > 1 END AS is_late
+FROM r GROUP BY 1, 2
+"""
+
+# Key maps: members numbered in order of (first batch date, tuple), NULLs first, binary order.
+_KEY_MAP_SQL = """
+WITH m AS (
+  SELECT {cols}, MIN(CAST(timezone('UTC', landed_at) AS DATE)) AS first_batch
+  FROM raw_transactions GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY first_batch, {order}) AS BIGINT) AS {key}, {cols} FROM m
+"""
+
+
+def _key_map_sql(dim) -> str:
+    cols = ", ".join(dim.attributes)
+    order = ", ".join(f"{c} NULLS FIRST" for c in dim.attributes)
+    return _KEY_MAP_SQL.format(cols=cols, order=order, key=dim.key)
+
+
+EXTRACT_CUSTOMER_MEMBERS_SQL = _key_map_sql(CUSTOMER)
+EXTRACT_PRODUCT_MEMBERS_SQL = _key_map_sql(PRODUCT)
+EXTRACT_GEO_MEMBERS_SQL = _key_map_sql(GEO)
+
+_SNAPSHOT_SQL = """
+WITH b AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS batch_date, MAX(landed_at) AS batch_ts
+           FROM raw_transactions GROUP BY 1),
+p AS (SELECT DISTINCT {cols}, CAST(timezone('UTC', landed_at) AS DATE) AS batch_date FROM raw_transactions),
+k AS ({keymap})
+SELECT k.{key}, {kcols}, MIN(b.batch_ts) AS created_at, MAX(b.batch_ts) AS updated_at
+FROM p JOIN b USING (batch_date) JOIN k ON {match}
+GROUP BY ALL
+"""
+
+
+def _snapshot_sql(dim) -> str:
+    return _SNAPSHOT_SQL.format(
+        cols=", ".join(dim.attributes), keymap=_key_map_sql(dim), key=dim.key,
+        kcols=", ".join(f"k.{c}" for c in dim.attributes),
+        match=" AND ".join(f"p.{c} IS NOT DISTINCT FROM k.{c}" for c in dim.attributes))
+
+
+UPSERT_SILVER_CUSTOMERS_SQL = _snapshot_sql(CUSTOMER)
+UPSERT_SILVER_PRODUCTS_SQL = _snapshot_sql(PRODUCT)
+UPSERT_GOLD_GEO_SQL = _snapshot_sql(GEO)
