@@ -113,6 +113,16 @@ def load_fact_order_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_facts(spark, Star.load(spark, data_dir).facts(null_safe=True), "fact_order_null_safe")
 
 
+def compact_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table in many small files per day, compact it, and profile each partition."""
+    from starmart.operators.facts import compact_partitions, partition_profile
+    run = new_run_dir(spark, "compaction")
+    facts = Star.load(spark, data_dir).facts()
+    facts.repartition(8).write.partitionBy("order_date").parquet(f"{run}/generation=1")
+    compacted = compact_partitions(spark, f"{run}/generation=1", f"{run}/generation=2")
+    return partition_profile(compacted).drop("_checksum")
+
+
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: bronze rows and revenue against the facts loaded from them."""
     star = Star.load(spark, data_dir)
