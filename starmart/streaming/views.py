@@ -133,7 +133,15 @@ def hourly_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoin
            .agg(F.count(F.lit(1)).alias("order_count"), F.sum(F.col("total_amount").cast("double")).alias("total_revenue"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "order_count", "total_revenue"))
-    _update_job(agg, out, checkpoint)
+    # With one stateful operator, late rows are judged by the current watermark rather than the
+    # previous batch's; the setting is read when the query starts.
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        _update_job(agg, out, checkpoint)
+    finally:
+        spark.conf.set(key, before) if before is not None else spark.conf.unset(key)
 
 
 def hourly_revenue_result(spark: SparkSession, out: str) -> DataFrame:
