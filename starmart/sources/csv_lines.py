@@ -59,6 +59,12 @@ def _typed(text: Column, name: str) -> tuple[Column, Column]:
     return value, t.isNull() | value.isNotNull()
 
 
+def _computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``name`` = expr behind a generator, so that later projections referencing it many
+    times read the value instead of re-evaluating the expression."""
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse (file_name, line_no, line) rows.
 
@@ -66,10 +72,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the line is accepted) and the 16 typed bronze columns.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
+    # Parsing is CPU-bound and a small lines file is a single scan task: spread the lines
+    # round-robin over the session's parallelism first. Lines carry their own file and number.
+    lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
     base = lines.select("file_name", "line_no", "line", text.alias("_text")) \
         .where((F.col("_text") != F.lit(HEADER)) & (F.col("_text") != F.lit("")))
-    fields = base.select("*", F.regexp_extract_all("_text", F.lit(FIELD_PATTERN), 1).alias("_f"))
-    values = fields.select("*", F.transform("_f", _unquote).alias("_v"))
+    fields = _computed_once(base, F.regexp_extract_all("_text", F.lit(FIELD_PATTERN), 1), "_f")
+    values = _computed_once(fields, F.transform("_f", _unquote), "_v")
     typed_cols, ok = [], {}
     for i, (name, _) in enumerate(BRONZE_FIELDS):
         value, parses = _typed(F.get(F.col("_v"), i), name)
