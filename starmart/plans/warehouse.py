@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import FLOOR_MARK, changes_since, rebuild_from_changes, snapshot_as_of
-from starmart.operators.facts import write_fact_partitions
+from starmart.functions import any_null, pct, utc_date
+from starmart.operators.facts import compact_partitions, partition_profile, write_fact_partitions
 from starmart.plans.star import AS_OF, Star
 from starmart.schemas import CUSTOMER, GEO, PRODUCT
 from starmart.session import new_run_dir
@@ -115,7 +116,6 @@ def load_fact_order_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table in many small files per day, compact it, and profile each partition."""
-    from starmart.operators.facts import compact_partitions, partition_profile
     run = new_run_dir(spark, "compaction")
     facts = Star.load(spark, data_dir).facts()
     facts.repartition(8).write.partitionBy("order_date").parquet(f"{run}/generation=1")
@@ -144,7 +144,6 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def unkeyed_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts left without a key per dimension because an attribute was NULL, and their revenue."""
     rows = Star.load(spark, data_dir).rows
-    from starmart.functions import any_null, pct
     aggs = [F.count(F.lit(1)).alias("_all")]
     for d in (CUSTOMER, PRODUCT, GEO):
         miss = any_null(d.attributes)
@@ -161,7 +160,6 @@ def unkeyed_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partitions_touched_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landing batch, the order-date partitions it adds rows to."""
-    from starmart.functions import utc_date
     tagged = Star.load(spark, data_dir).tagged.withColumn("order_date", utc_date("order_datetime"))
     return tagged.groupBy("batch_date", "order_date").agg(F.count(F.lit(1)).alias("row_count")).select(
         "batch_date", "order_date", "row_count",

@@ -141,7 +141,10 @@ def hourly_revenue_stream(spark: SparkSession, landing: str, out: str, checkpoin
     try:
         _update_job(agg, out, checkpoint)
     finally:
-        spark.conf.set(key, before) if before is not None else spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def hourly_revenue_result(spark: SparkSession, out: str) -> DataFrame:
