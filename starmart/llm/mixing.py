@@ -14,7 +14,7 @@ from starmart.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 SEED = 17
-SLICE_BITS = 16
+SLICE_BITS = 10
 
 
 def source_targets(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:

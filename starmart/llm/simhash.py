@@ -96,7 +96,8 @@ def _spanning(prints: np.ndarray, max_distance: int) -> list[tuple[np.ndarray, n
 
 def _linked(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within groups of equal keys; the rows come ordered by key."""
-    for keys, nodes, prints in _whole_groups(batches):
+    for keys, nodes, prints in tb.whole_groups(batches):
+        prints = prints.view(np.uint64)
         bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
         sizes = np.diff(bounds)
         small = np.repeat(sizes <= SMALL_GROUP, sizes)
@@ -113,25 +114,6 @@ def _linked(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             yield pa.RecordBatch.from_pydict({"a": nodes[a[own]], "b": nodes[b[own]]})
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Columns of the batches, cut so that no key is divided."""
-    held: list[list[np.ndarray]] = []
-    for batch in batches:
-        columns = [batch.column(i).to_numpy() for i in range(3)]
-        if not len(columns[0]):
-            continue
-        last = np.searchsorted(columns[0], columns[0][-1])
-        if last or (held and held[-1][0][-1] != columns[0][0]):
-            done = [*held, [c[:last] for c in columns]]
-            keys, nodes, prints = (np.concatenate(side) for side in zip(*done))
-            yield keys, nodes, prints.view(np.uint64)
-            held = []
-        held.append([c[last:] for c in columns])
-    if held:
-        keys, nodes, prints = (np.concatenate(side) for side in zip(*held))
-        yield keys, nodes, prints.view(np.uint64)
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """doc_id, fingerprint and component_id, the smallest doc_id reachable over near fingerprints.
 
@@ -142,7 +124,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     if max_distance > 5:
         raise ValueError("segments are too short to tell fingerprints apart beyond 5 bits")
     prints = stored(fingerprints(documents, shingle_words), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     keyed = nodes.select(_variants(max_distance), "node", "fingerprint")
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_linked, max_distance), "a long, b long")
     groups = nodes.join(connected_components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))

@@ -136,3 +136,29 @@ def kept_texts(data: np.ndarray, offsets: np.ndarray, keep: np.ndarray, kind: pa
     """The texts without the bytes whose ``keep`` is false."""
     sizes = np.concatenate([[0], np.cumsum(sums_between(keep, offsets))]).astype(np.int32)
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(sizes), pa.py_buffer(data[keep])])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of batches ordered by their first column, cut so that no value of it is divided."""
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        if not len(columns[0]):
+            continue
+        last = np.searchsorted(columns[0], columns[0][-1])
+        if held and (last or held[-1][0][-1] != columns[0][0]):
+            yield [np.concatenate(side) for side in zip(*held, [column[:last] for column in columns])]
+            held = []
+        elif last:
+            yield [column[:last] for column in columns]
+        held.append([column[last:] for column in columns])
+    if held:
+        yield [np.concatenate(side) for side in zip(*held)]
+
+
+def span_bounds(spans: pa.Array, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end in the chunk of runs of windows, given for each text as (start, n) or null."""
+    sizes = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
+    runs = spans.flatten()
+    start = offsets[:-1].repeat(sizes) + runs.field("start").to_numpy()
+    return start, start + runs.field("n").to_numpy() + length - 1
