@@ -60,9 +60,8 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Dat
     document with a smaller doc_id, or before in the same one. Windows are judged on the whole input.
     Null and empty texts have no words.
     """
-    found = repeated_windows(documents, words, window, min(ANCHOR_WORDS, window), same_document=True)
-    return (documents.select("doc_id", "text").join(found, "doc_id", "left")
-            .mapInArrow(partial(_cut, window), "doc_id long, n_words long, n_removed long, kept_text string"))
+    found = repeated_windows(documents.select("doc_id", "text"), words, window, min(ANCHOR_WORDS, window), same_document=True)
+    return found.mapInArrow(partial(_cut, window), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from starmart.llm.storage import stored
 #: Turns a string column into 64-bit element values and each text's offsets.
 Elements = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-REGIONS = "anchor long, region long, doc_id long, start int, n int"
+#: ``place`` packs where a region starts in its text and of how many windows it consists.
+REGIONS = "anchor long, region long, doc_id long, place long"
 POSITION_BITS = np.uint64(31)
 
 
@@ -41,77 +42,80 @@ def _least_in(values: np.ndarray, width: int) -> np.ndarray:
     return (keys & ((np.uint64(1) << POSITION_BITS) - np.uint64(1))).astype(np.int64)
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from the row before; true for the first row."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return new
+
+
+def _later(new: np.ndarray, doc: np.ndarray, same_document: bool) -> np.ndarray:
+    """Which rows have an equal region earlier; ``new`` tells where regions change in the order of places."""
+    return ~new if same_document else doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+
+
 def _regions(elements: Elements, length: int, gram: int, same_document: bool,
              batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regions of whole texts, or of the windows in ``spans`` where that column exists.
 
-    A region that repeats an earlier one of the same chunk is settled here: its ``n`` is negative and
+    A region that repeats an earlier one of the same chunk is settled here: its place is negative and
     its anchor is random, so that common passages reach no task in great numbers.
     """
     for batch in tb.chunks(batches):
         values, offsets = elements(batch.column("text"))
-        hashes = tb.Hashes(values)
         windows = tb.window_starts(offsets, length)
-        at = np.arange(max(len(values) - gram + 1, 0))
-        grams = hashes.spans(at, at + gram)
-        anchor = _least_in(grams, length - gram + 1)
         if "spans" in batch.schema.names:
             windows = windows[tb.covered(len(values), *tb.span_bounds(batch.column("spans"), offsets, 1))[windows]]
         if not len(windows):
             continue
-        anchor = anchor[windows]
-        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        hashes = tb.Hashes(values)
+        at = np.arange(len(values) - gram + 1)
+        grams = hashes.spans(at, at + gram)
+        anchor = _least_in(grams, length - gram + 1)[windows]
+        first = np.flatnonzero(_changes(anchor))
         start, n, anchor = windows[first], np.diff(np.append(first, len(windows))), grams[anchor[first]]
         region = hashes.spans(start, start + n - 1 + length)
         row = np.searchsorted(offsets, start, side="right") - 1
         doc = batch.column("doc_id").to_numpy()[row]
-        start = start - offsets[row]
-        order = np.lexsort((start, doc, region))
-        anchor, region, doc, start, n = anchor[order], region[order], doc[order], start[order], n[order]
-        again = _later(region, doc, same_document)
-        anchor[again] = tb.mixed(region[again] + doc[again].astype(np.uint64) + start[again].astype(np.uint64))
+        place = start - offsets[row] << 32 | n
+        order = np.lexsort((place, doc, region))
+        again = np.zeros(len(order), bool)
+        again[order] = _later(_changes(region[order]), doc[order], same_document)
+        anchor[again] = tb.mixed(region[again] ^ tb.mixed((doc[again] + place[again]).astype(np.uint64)))
         yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64), "region": region.view(np.int64), "doc_id": doc,
-                                          "start": start.astype(np.int32), "n": np.where(again, -n, n).astype(np.int32)})
-
-
-def _later(region: np.ndarray, doc: np.ndarray, same_document: bool) -> np.ndarray:
-    """Which rows, ordered by region, document and start, have an equal region earlier."""
-    new = np.concatenate([[True], region[1:] != region[:-1]])
-    return ~new if same_document else doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+                                          "place": np.where(again, -place, place)})
 
 
 def _settle(same_document: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows ordered by anchor, region, document and start: repeated regions, and open ones."""
-    for anchor, region, doc, start, n in tb.whole_groups(batches):
-        known = n < 0
-        again = _later(region ^ anchor, doc, same_document) | known
-        groups = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    """From rows ordered by anchor, region, document and place: repeated regions, and open ones."""
+    for anchor, region, doc, place in tb.whole_groups(batches):
+        again = _later(_changes(anchor, region), doc, same_document) | (place < 0)
+        groups = np.flatnonzero(_changes(anchor))
         mixed = np.minimum.reduceat(region, groups) != np.maximum.reduceat(region, groups)
         if not same_document:
             mixed &= np.minimum.reduceat(doc, groups) != np.maximum.reduceat(doc, groups)
-        unclear = np.repeat(mixed, np.diff(np.append(groups, len(anchor)))) & ~again
-        out = again | unclear
-        yield pa.RecordBatch.from_pydict({"doc_id": doc[out], "start": start[out], "n": np.abs(n[out]), "repeated": again[out]})
+        out = again | np.repeat(mixed, np.diff(np.append(groups, len(anchor))))
+        yield pa.RecordBatch.from_pydict({"doc_id": doc[out], "place": np.abs(place[out]), "repeated": again[out]})
 
 
 def _search(texts: DataFrame, elements: Elements, length: int, gram: int, same_document: bool) -> DataFrame:
     regions = texts.mapInArrow(partial(_regions, elements, length, gram, same_document), REGIONS)
-    ordered = regions.repartition("anchor").sortWithinPartitions("anchor", "region", "doc_id", "start")
-    return ordered.mapInArrow(partial(_settle, same_document), "doc_id long, start int, n int, repeated boolean")
+    ordered = regions.repartition("anchor").sortWithinPartitions("anchor", "region", "doc_id", "place")
+    return ordered.mapInArrow(partial(_settle, same_document), "doc_id long, place long, repeated boolean")
 
 
-def _spans(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+def with_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Adds ``spans``, each text's places or null. Used twice on the same texts, it shuffles them once."""
+    return texts.join(places.groupBy("doc_id").agg(F.collect_list("place").alias("spans")), "doc_id", "left")
 
 
-def repeated_windows(documents: DataFrame, elements: Elements, length: int, gram: int, same_document: bool) -> DataFrame:
-    """(doc_id, spans): runs of windows (start, n) that also start in an earlier document.
+def repeated_windows(texts: DataFrame, elements: Elements, length: int, gram: int, same_document: bool) -> DataFrame:
+    """The texts (doc_id, text) with ``spans``: where runs of windows lie that also start earlier.
 
-    Documents are ordered by doc_id. With ``same_document`` an earlier start in the same document
-    counts too. Windows are compared by 64-bit hashes.
+    Earlier means in a document with a smaller doc_id; with ``same_document`` an earlier start in the
+    same document counts too. Windows are compared by 64-bit hashes.
     """
-    texts = documents.select("doc_id", "text")
     found = stored(_search(texts, elements, length, gram, same_document), "regions")
-    unclear = texts.join(_spans(found.where("NOT repeated")), "doc_id")
+    unclear = with_spans(texts, found.where("NOT repeated"))
     single = _search(unclear, elements, length, length, same_document)
-    return _spans(found.where("repeated").drop("repeated").union(single.where("repeated").drop("repeated")))
+    return with_spans(texts, found.union(single).where("repeated"))

@@ -21,7 +21,7 @@ from starmart.llm.repeats import repeated_windows
 from starmart.sources.tables import read_table
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 10
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +49,8 @@ def without_repeated_strings(documents: DataFrame, length: int = MATCH_BYTES) ->
     smaller doc_id. Strings are judged on the whole input. Null and empty texts have no bytes; what
     remains can end inside a character and is binary.
     """
-    found = repeated_windows(documents, text_bytes, length, min(ANCHOR_BYTES, length), same_document=False)
-    return (documents.select("doc_id", "text").join(found, "doc_id", "left")
-            .mapInArrow(partial(_cut, length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    found = repeated_windows(documents.select("doc_id", "text"), text_bytes, length, min(ANCHOR_BYTES, length), same_document=False)
+    return found.mapInArrow(partial(_cut, length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,8 +157,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]
 
 
 def span_bounds(spans: pa.Array, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end in the chunk of runs of windows, given for each text as (start, n) or null."""
+    """Start and end in the chunk of runs of windows: for each text a list of start << 32 | count, or null."""
     sizes = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
-    runs = spans.flatten()
-    start = offsets[:-1].repeat(sizes) + runs.field("start").to_numpy()
-    return start, start + runs.field("n").to_numpy() + length - 1
+    runs = spans.flatten().to_numpy()
+    start = offsets[:-1].repeat(sizes) + (runs >> 32)
+    return start, start + (runs & 0xFFFFFFFF) + length - 1
