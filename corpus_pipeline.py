@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, mixing, simhash
+from starmart.llm import decontamination, identifiers, language, mixing, simhash
 from starmart.llm.storage import stored
 from starmart.sources.tables import read_table
 
@@ -34,6 +34,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(hits.where(F.size("hits") > 0).select("doc_id"), "doc_id", "left_anti")
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replaces personal data by its kind, and counts the characters anew."""
+    return identifiers.masked_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents until every source has its share of the words."""
     return mixing.mixed_documents(docs)
@@ -43,6 +48,7 @@ STAGES = [
     ("language identification", identify_language),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("personal data", mask_personal_data),
     ("source mixing", mix_sources),
 ]
 
