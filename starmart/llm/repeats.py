@@ -105,7 +105,7 @@ def _search(texts: DataFrame, elements: Elements, length: int, gram: int, same_d
 
 
 def with_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Adds ``spans``, each text's places or null. Used twice on the same texts, it shuffles them once."""
+    """Adds ``spans``, each text's places or null."""
     return texts.join(places.groupBy("doc_id").agg(F.collect_list("place").alias("spans")), "doc_id", "left")
 
 
@@ -117,5 +117,5 @@ def repeated_windows(texts: DataFrame, elements: Elements, length: int, gram: in
     """
     found = stored(_search(texts, elements, length, gram, same_document), "regions")
     unclear = with_spans(texts, found.where("NOT repeated"))
-    single = _search(unclear, elements, length, length, same_document)
+    single = stored(_search(unclear, elements, length, length, same_document), "windows")
     return with_spans(texts, found.union(single).where("repeated"))

@@ -10,15 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.session import shared_dir
 
 
+#: Removes the shuffle files of a query when it ends, instead of some time later.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """``table``, written as Parquet below ``spark.checkpoint.dir`` and read back.
 
-    It cuts the lineage: a lost executor costs only a re-read. The folder is new for each call
-    and is removed when the Python process ends.
+    It cuts the lineage: a lost executor costs only a re-read, and the shuffle files behind the table
+    go at once. The folder is new for each call and is removed when the Python process ends.
     """
     spark = table.sparkSession
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    table.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     atexit.register(_remove, spark, path)
     return spark.read.schema(table.schema).parquet(path)
 

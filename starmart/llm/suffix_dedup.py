@@ -21,7 +21,7 @@ from starmart.llm.repeats import repeated_windows
 from starmart.sources.tables import read_table
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 24
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
