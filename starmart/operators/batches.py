@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions import utc_date
 
-# A batch table has one row per arrival day, so it stays small whatever the data volume;
-# this bounds it for the broadcasts below (about three centuries of daily batches).
-MAX_BATCHES = 100_000
-
 
 def with_batch_date(rows: DataFrame, landed_col: str = "landed_at") -> DataFrame:
     """Tag each landed row with its batch: the UTC date of its file's arrival."""
@@ -28,4 +24,4 @@ def batch_table(rows: DataFrame, landed_col: str = "landed_at") -> DataFrame:
 
 def attach_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """Join the batch version and time onto rows already tagged with batch_date."""
-    return rows.join(F.broadcast(batches), "batch_date")
+    return rows.join(batches, "batch_date")

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FLOOR_MARK = dt.datetime(1900, 1, 1)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 CURRENT_TYPES = ["insert", "update_postimage"]
 
 
 def high_water_mark(target: DataFrame, col: str = "updated_at") -> dt.datetime:
     """Latest applied time in a consumer's table, or 1900-01-01 00:00:00 when it is empty.
 
-    Returned as a Python value so that it reaches the change scan as a literal filter.
+    Returned as a Python value so that it reaches the change scan as a literal filter. It is
+    read as microseconds and carries its zone, so the clock zone of the machine does not shift it.
     """
-    mark = target.agg(F.max(col)).first()[0]
-    return mark if mark is not None else FLOOR_MARK.replace(tzinfo=dt.timezone.utc)
+    micros = target.agg(F.unix_micros(F.max(col))).first()[0]
+    return FLOOR_MARK.replace(tzinfo=dt.timezone.utc) if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
 
 def _mark(mark: dt.datetime | Column) -> Column:

@@ -40,14 +40,16 @@ def build_facts(rows: DataFrame, keymaps: Mapping[Dimension, DataFrame], first_i
     return out.withColumn("order_date", utc_date("order_datetime")).select(*FACT_COLUMNS)
 
 
-def write_fact_partitions(facts: DataFrame, path: str) -> None:
-    """Write facts into order_date partitions, replacing only the partitions present.
+def write_fact_partitions(facts: DataFrame, path: str, batch: int = 0) -> None:
+    """Add one batch's facts to their order_date partitions.
 
+    Each day holds a partition for every batch that brought facts of it. A late row is added to
+    its old day, and writing the same batch again replaces only what that batch wrote.
     The rebalance hint lets adaptive execution split a hot day into several files and
     merge small days, instead of one task per day.
     """
-    (facts.hint("rebalance", "order_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
+    (facts.withColumn("batch", F.lit(batch)).hint("rebalance", "order_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date", "batch").parquet(path))
 
 
 def partition_profile(facts: DataFrame) -> DataFrame:
@@ -61,12 +63,12 @@ def partition_profile(facts: DataFrame) -> DataFrame:
 def compact_partitions(spark, source: str, target: str, rows_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite a day-partitioned fact table into few large files per partition.
 
-    The compacted copy is written as a new generation folder; readers switch to it only once
-    its commit marker exists, so no reader sees a half-written partition. Rows are checked
+    The compacted copy goes to a folder of its own, and the caller reads it once this function has
+    returned, so no reader sees a half-written partition. Rows are checked
     per partition (count, amount, checksum) before the copy is returned.
     """
     before = spark.read.parquet(source).select(*FACT_COLUMNS)
-    (before.repartition("order_date").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    (before.hint("rebalance", "order_date").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
      .partitionBy("order_date").parquet(target))
     after = spark.read.parquet(target).select(*FACT_COLUMNS)
     a, b = partition_profile(after).alias("a"), partition_profile(before).alias("b")

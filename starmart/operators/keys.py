@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import null_safe_match
+from starmart.session import new_run_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -35,12 +36,17 @@ def number_rows(df: DataFrame, key: str, order_cols: Sequence[str] | None = None
 
     With ``order_cols`` (a total order over distinct rows) the numbering follows that
     order and is the same on every run and partitioning. Without it, rows are numbered
-    in scan order, which is stable only when ``df`` reads files directly.
+    in scan order, which is stable only when ``df`` reads files directly. Ordered rows are
+    written once: counting and numbering must see the same partitions, or keys could repeat.
     """
     if order_cols:
         df = df.repartitionByRange(_partitions(df, num_partitions), *_order(order_cols)) \
                .sortWithinPartitions(*_order(order_cols))
     tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
+    if order_cols:
+        path = new_run_dir(df.sparkSession, "numbering")
+        tagged.write.mode("overwrite").parquet(path)
+        tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     part = F.shiftright("_row_id", _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

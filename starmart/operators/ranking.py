@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
 
+def count_below(df: DataFrame, col: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out`` = number of rows of ``df`` whose ``col`` is strictly smaller (NULLs are ignored).
 
-def count_below(df: DataFrame, col: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out`` = number of rows of ``df`` whose ``col`` is strictly smaller (NULLs are ignored)."""
+    There are as many buckets as shuffle partitions unless ``buckets`` says otherwise.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(b for b in values.approxQuantile(col, probs, 0.001) if b is not None))

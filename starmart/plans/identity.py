@@ -11,6 +11,8 @@ block is ever formed; each round's labels are written out to cut the lineage.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from starmart.functions import normalized_name
 from starmart.plans.feed import CUSTOMER_COLS, GEO_COLS, facts
 from starmart.session import new_run_dir
 
-MAX_ROUNDS = 64
-
 
 def _member() -> F.Column:
     return F.struct(*CUSTOMER_COLS)
@@ -49,7 +49,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
     labels.write.mode("overwrite").parquet(f"{work}/0")
     labels = spark.read.parquet(f"{work}/0")
-    for i in range(1, MAX_ROUNDS + 1):
+    for i in itertools.count(1):
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         new = labels.join(offered, "node", "left").select(
@@ -60,7 +60,6 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         labels = new
         if not changed:
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,19 +91,19 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
 def incremental_monthly_sales_refresh(spark: SparkSession, data_dir: str, incremental_batches: int = 3) -> DataFrame:
     """The monthly sales summary after the last batch, kept up to date batch by batch.
 
-    The state is first built from all batches but the last ``incremental_batches`` (an
-    initial load), then each remaining batch is folded in, in date order, with the state
+    The state is first built from all batches but the last ``incremental_batches``, and from the
+    first batch at least (an initial load), then each remaining batch is folded in, in date order, with the state
     written after every batch so each step reads only what the previous one stored.
     """
     rows = with_batch_date(read_transactions(spark, data_dir))
     dates = [r.batch_date for r in rows.select("batch_date").distinct().orderBy("batch_date").collect()]
-    cut = dates[-incremental_batches] if len(dates) > incremental_batches else None
+    later = dates[max(1, len(dates) - incremental_batches):]
     run = new_run_dir(spark, "monthly_sales")
-    initial = rows.where(F.col("batch_date") < F.lit(cut)) if cut else rows.limit(0)
+    initial = rows.where(F.col("batch_date") < F.lit(later[0])) if later else rows
     grain, firsts, summary = initial_state(initial)
     grain, firsts, summary = (_persist(grain, f"{run}/grain/0"), _persist(firsts, f"{run}/firsts/0"),
                               _persist(summary, f"{run}/summary/0"))
-    for i, d in enumerate([x for x in dates if cut and x >= cut], start=1):
+    for i, d in enumerate(later, start=1):
         grain, firsts, summary = apply_batch(grain, firsts, summary, rows.where(F.col("batch_date") == F.lit(d)))
         grain, firsts, summary = (_persist(grain, f"{run}/grain/{i}"), _persist(firsts, f"{run}/firsts/{i}"),
                                   _persist(summary, f"{run}/summary/{i}"))

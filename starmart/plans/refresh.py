@@ -26,8 +26,6 @@ from starmart.plans.reports import (
 from starmart.schemas import CUSTOMER, FACT_COLUMNS, GEO, PRODUCT, WAREHOUSE_TABLES
 from starmart.streaming.ingest import drain_landing
 
-AS_OF = dt.date(2024, 6, 30)
-
 
 def create_layers(spark: SparkSession, root: str) -> DataFrame:
     """Create the bronze, silver and gold namespaces and the ten typed tables if absent.
@@ -92,8 +90,9 @@ GOLD_PRODUCTS = ("product_id BIGINT, product_code STRING, name STRING, brand STR
                  "product_cost FLOAT, updated_at TIMESTAMP")
 
 
-def refresh(spark: SparkSession, root: str, landing: str, run: int, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
-    """One full refresh for the files landed since the previous run."""
+def refresh(spark: SparkSession, root: str, landing: str, run: int, as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """One full refresh for the files landed since the previous run; ages are as of today by default."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     wh = Warehouse(spark, root)
     drain_landing(spark, landing, wh.path("bronze/transactions_raw"), wh.path("_checkpoints/bronze"), run)
     batch = spark.read.parquet(wh.path("bronze/transactions_raw")).where(F.col("run_id") == run).drop("run_id")

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.changes import FLOOR_MARK, changes_since, rebuild_from_changes, snapshot_as_of
+from starmart.operators.changes import FLOOR_MARK, changes_since, high_water_mark, rebuild_from_changes, snapshot_as_of
 from starmart.functions import any_null, pct, utc_date
 from starmart.operators.facts import compact_partitions, partition_profile, write_fact_partitions
 from starmart.plans.star import AS_OF, Star
@@ -59,9 +59,11 @@ def product_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.load(spark, data_dir).changes(PRODUCT)
 
 
-def _version_time(star: Star, version: int) -> dt.datetime | None:
-    row = star.batches.where(F.col("version") == version).select("batch_ts").first()
-    return row[0] if row else None
+def _version_time(star: Star, version: int) -> dt.datetime:
+    batch = star.batches.where(F.col("version") == version)
+    if batch.isEmpty():
+        raise ValueError(f"there is no commit version {version}")
+    return high_water_mark(batch, "batch_ts")
 
 
 def customer_changes_since(spark: SparkSession, data_dir: str, mark: dt.datetime | None = None,
@@ -118,7 +120,7 @@ def compact_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table in many small files per day, compact it, and profile each partition."""
     run = new_run_dir(spark, "compaction")
     facts = Star.load(spark, data_dir).facts()
-    facts.repartition(8).write.partitionBy("order_date").parquet(f"{run}/generation=1")
+    facts.write.partitionBy("order_date").parquet(f"{run}/generation=1")
     compacted = compact_partitions(spark, f"{run}/generation=1", f"{run}/generation=2")
     return partition_profile(compacted).drop("_checksum")
 

@@ -17,9 +17,9 @@ from starmart.schemas import BRONZE_COLUMNS, BRONZE_FIELDS
 
 HEADER = ",".join(BRONZE_COLUMNS)
 
-# One match per field: a quoted field (possibly unclosed, possibly followed by stray text) or
+# One match per field of a line with a comma put before it: a quoted field (possibly unclosed, possibly followed by stray text) or
 # a run of non-commas. Possessive quantifiers keep long fields from deep regex backtracking.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
 _QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
 _AFTER_CLOSE = r'^"(?:[^"]++|"")*+"(.*)$'
 
@@ -72,12 +72,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the line is accepted) and the 16 typed bronze columns.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    # Parsing is CPU-bound and a small lines file is a single scan task: spread the lines
-    # round-robin over the session's parallelism first. Lines carry their own file and number.
-    lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+    # Parsing is CPU-bound: a small table with fewer scan tasks than cores is spread over them first.
+    # Lines carry their own file and number.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
     base = lines.select("file_name", "line_no", "line", text.alias("_text")) \
         .where((F.col("_text") != F.lit(HEADER)) & (F.col("_text") != F.lit("")))
-    fields = _computed_once(base, F.regexp_extract_all("_text", F.lit(FIELD_PATTERN), 1), "_f")
+    fields = _computed_once(base, F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), 1), "_f")
     values = _computed_once(fields, F.transform("_f", _unquote), "_v")
     typed_cols, ok = [], {}
     for i, (name, _) in enumerate(BRONZE_FIELDS):

@@ -58,7 +58,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date) -
         F.col("id").alias("customer_id"),
         F.concat_ws(" ", pick(FIRST_NAMES, seed, "first"), pick(LAST_NAMES, seed, "last")).alias("full_name"),
         pick(MARITAL_STATUSES, seed, "status").alias("marital_status"), pick(GENDERS, seed, "gender").alias("gender"),
-        F.date_format(F.date_sub(F.lit(as_of), draw_int(18 * 365, 80 * 365, seed, "age")), "yyyy-MM-dd").alias("birthdate"))
+        F.date_format(F.date_sub(F.add_months(F.lit(as_of), -18 * 12), draw_int(0, 62 * 365, seed, "age")), "yyyy-MM-dd").alias("birthdate"))
 
 
 def generate_products(spark: SparkSession, n: int, seed: int) -> DataFrame:
