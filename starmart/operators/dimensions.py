@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import age_from, age_group, first_name, last_name, round2
@@ -20,26 +20,27 @@ def enrich_customers(silver: DataFrame, as_of: dt.date | str) -> DataFrame:
         age.alias("age"), age_group(age).alias("age_group"), "updated_at")
 
 
-def product_prices(facts: DataFrame) -> DataFrame:
-    """Average selling price per product_key: sum(amount) / sum(quantity), two decimals.
+def cents(amount: str) -> Column:
+    """A FLOAT amount of money as an exact decimal, so that sums do not depend on their order."""
+    return F.col(amount).cast("decimal(18,2)")
 
-    NULL when the quantity sum is 0 or NULL; negative lines count as they are.
-    """
-    sums = facts.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
-        F.sum(F.col("total_amount").cast("double")).alias("_amount"),
-        F.sum("total_quantity").alias("_qty"))
-    return sums.select("product_key", round2(F.try_divide("_amount", F.col("_qty").cast("double")))
-                       .cast("float").alias("product_cost"))
+
+def selling_price(amount: Column, quantity: Column) -> Column:
+    """Summed amount by summed quantity, rounded half up to two decimals; NULL when either is NULL or the quantity 0."""
+    return round2(F.try_divide(amount, quantity.cast("decimal(19,0)"))).cast("float")
+
+
+def product_sums(facts: DataFrame) -> DataFrame:
+    """Amount and quantity sold per product_key; facts without a product are left out."""
+    return facts.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
+        F.sum(cents("total_amount")).alias("amount"), F.sum("total_quantity").alias("quantity"))
 
 
-def enrich_products(silver: DataFrame, facts: DataFrame) -> DataFrame:
-    """Gold product rows: upper-cased code and the price over the product's whole fact history.
+def enrich_products(silver: DataFrame, sums: DataFrame) -> DataFrame:
+    """Gold product rows: upper-cased code and average price, from silver rows and ``product_sums``.
 
-    Facts are semi-joined to the products being refreshed before aggregating, so a refresh
-    of a few products does not aggregate the whole fact table.
+    Negative lines count as they are.
     """
-    wanted = facts.join(silver.select("product_key"), "product_key", "left_semi")
-    priced = silver.join(product_prices(wanted), "product_key", "left")
-    return priced.select(
+    return silver.join(sums, "product_key", "left").select(
         F.col("product_key").alias("product_id"), F.upper("product_code").alias("product_code"),
-        "name", "brand", "category", "product_cost", "updated_at")
+        "name", "brand", "category", selling_price(F.col("amount"), F.col("quantity")).alias("product_cost"), "updated_at")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import history as H
 from starmart.operators.batches import batch_table, with_batch_date
-from starmart.operators.dimensions import enrich_customers, enrich_products
+from starmart.operators.dimensions import enrich_customers, enrich_products, product_sums
 from starmart.operators.facts import build_facts, lookup_key
 from starmart.operators.keys import number_rows
 from starmart.schemas import CUSTOMER, DIMENSIONS, FACT_COLUMNS, GEO, PRODUCT, Dimension
@@ -76,7 +76,8 @@ class Star:
         return enrich_customers(self.snapshot(CUSTOMER), self.as_of)
 
     def dim_products(self, facts: DataFrame | None = None) -> DataFrame:
-        return enrich_products(self.snapshot(PRODUCT), facts if facts is not None else self.facts())
+        keyed = facts if facts is not None else lookup_key(self.rows, self.keymap(PRODUCT), PRODUCT)
+        return enrich_products(self.snapshot(PRODUCT), product_sums(keyed))
 
     def dim_geo(self) -> DataFrame:
         return self.snapshot(GEO)

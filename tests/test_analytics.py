@@ -1,6 +1,7 @@
 import pytest
 
 from starmart.plans import analytics as A
+from starmart.plans import baskets, repair, timelines
 from starmart.plans import quality as Q
 from starmart.plans import warehouse as W
 from tests.compare import assert_matches, duck
@@ -34,6 +35,10 @@ CASES = [
     (Q.marital_status_splits, Q.MARITAL_STATUS_SPLITS_SQL),
     (Q.orphan_generator_orders, Q.ORPHAN_GENERATOR_ORDERS_SQL),
     (Q.profile_landing_columns, Q.PROFILE_LANDING_COLUMNS_SQL),
+    (timelines.customer_status_history, timelines.CUSTOMER_STATUS_HISTORY_SQL),
+    (timelines.gold_product_prices_history, timelines.GOLD_PRODUCT_PRICES_HISTORY_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (repair.repair_incomplete_transactions, repair.REPAIR_INCOMPLETE_TRANSACTIONS_SQL),
     (W.unkeyed_fact_rows, W.UNKEYED_FACT_ROWS_SQL),
     (W.partitions_touched_by_batch, W.PARTITIONS_TOUCHED_BY_BATCH_SQL),
     (W.extract_customer_members, W.EXTRACT_CUSTOMER_MEMBERS_SQL),
