@@ -69,6 +69,10 @@ def generate_transactions_export(spark: SparkSession, data_dir: str, seed: int =
     return read_export_csv(spark, export_csv(rows, new_run_dir(spark, "generated")))
 
 
+LANDING = "line_no INT, " + ", ".join(f"{n} {t.simpleString()}" for n, t in BRONZE_FIELDS) + ", source_file STRING"
+QUARANTINE = "line_no INT, line STRING, reason STRING, file_name STRING"
+
+
 def land_lines(lines: DataFrame, landing: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Convert CSV lines to typed landing Parquet, one partition per source file.
 
@@ -80,16 +84,30 @@ def land_lines(lines: DataFrame, landing: str, quarantine: str) -> tuple[DataFra
     accepted = parsed.where(F.col("reason").isNull()).select(
         F.col("file_name").alias("source_file"), "line_no", *BRONZE_COLUMNS)
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (accepted.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(landing))
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rejected.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(quarantine))
     spark = lines.sparkSession
-    landed_schema = ("line_no INT, " + ", ".join(f"{n} {t.simpleString()}" for n, t in BRONZE_FIELDS)
-                     + ", source_file STRING")
-    quarantine_schema = "line_no INT, line STRING, reason STRING, file_name STRING"
-    return (spark.read.schema(landed_schema).parquet(landing),
-            spark.read.schema(quarantine_schema).parquet(quarantine))
+    return spark.read.schema(LANDING).parquet(landing), spark.read.schema(QUARANTINE).parquet(quarantine)
+
+
+def reprocess_quarantine(spark: SparkSession, landing: str, quarantine: str, remaining: str) -> tuple[DataFrame, DataFrame]:
+    """Land the quarantined lines that parse once foreign number and date forms are accepted.
+
+    They are added to their files in ``landing``, and the lines that still fail are written to
+    ``remaining``, the next quarantine. Lines landed by an earlier or broken-off run are not landed
+    again. Returns the recovered rows and the remaining lines.
+    """
+    parsed = parse_lines(spark.read.schema(QUARANTINE).parquet(quarantine), foreign=True)
+    recovered = parsed.where(F.col("reason").isNull()).select(
+        "line_no", *BRONZE_COLUMNS, F.col("file_name").alias("source_file"))
+    landed = spark.read.schema(LANDING).parquet(landing).select("source_file", "line_no")
+    (recovered.join(landed, ["source_file", "line_no"], "left_anti").hint("rebalance", "source_file")
+     .write.mode("append").partitionBy("source_file").parquet(landing))
+    (parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+     .hint("rebalance", "file_name").write.partitionBy("file_name").parquet(remaining))
+    return recovered, spark.read.schema(QUARANTINE).parquet(remaining)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -107,3 +125,11 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected CSV line with the first reason it fails."""
     _, rejected = _landed(spark, data_dir)
     return rejected.select("file_name", "line_no", "line", "reason")
+
+
+def reprocess_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined CSV lines that are landed once foreign number and date forms are accepted."""
+    run = new_run_dir(spark, "landing")
+    land_lines(read_table(spark, data_dir, "csv_export_lines"), f"{run}/landing", f"{run}/quarantine")
+    recovered, _ = reprocess_quarantine(spark, f"{run}/landing", f"{run}/quarantine", f"{run}/remaining")
+    return recovered.select("source_file", "line_no", *BRONZE_COLUMNS)

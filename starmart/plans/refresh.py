@@ -1,143 +1,228 @@
 """The batch-by-batch warehouse: one refresh per arrival of landing files.
 
-A refresh ingests what landed, stages the batch's members with stable keys, merges them into
-the audited silver tables (recording change rows), merges locations into gold, loads the
-facts, applies silver changes since the gold high-water mark to the gold dimensions, and
-publishes the two report views. Every table a run writes lives under that run's id, and a
-run reads only what earlier runs wrote, so re-running the latest run is safe.
+A refresh ingests what landed and passes it through every layer: staged members with stable keys,
+audited silver merges with their change rows, locations, facts, and the gold dimensions. Each attempt
+writes its tables to folders of its own. Once all are complete, a row in the small table of runs makes
+them the current ones and the table names are moved to them, so no reader sees a half-written table,
+and repeating the latest run replaces it instead of adding to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import changes_since, high_water_mark
-from starmart.operators.dimensions import enrich_customers, enrich_products
+from starmart.operators.dimensions import enrich_customers, enrich_products, product_sums
 from starmart.operators.facts import build_facts
 from starmart.operators.keys import assign_keys
 from starmart.operators.upsert import upsert, upsert_audited
-from starmart.plans.reports import (
-    DEMOGRAPHICS_VIEW, MONTHLY_SALES_VIEW, customer_demographics, monthly_sales, publish_view,
-)
-from starmart.schemas import CUSTOMER, FACT_COLUMNS, GEO, PRODUCT, WAREHOUSE_TABLES
+from starmart.plans.reports import STORED_VIEWS
+from starmart.schemas import CHANGE_COLUMNS, CUSTOMER, GEO, PRODUCT, WAREHOUSE_TABLES, Dimension
 from starmart.streaming.ingest import drain_landing
 
+LAYERS = ("bronze", "silver", "gold")
+SCHEMAS = {f"{layer}/{name}": ddl for layer, name, ddl, _ in WAREHOUSE_TABLES}
+SCHEMAS["gold/product_sums"] = "product_key BIGINT, amount DECIMAL(28,2), quantity BIGINT"
+MERGED = {CUSTOMER: "silver/dim_customer_raw", PRODUCT: "silver/dim_products_raw", GEO: "gold/dim_geo"}
+CHANGES = ", _change_type STRING, _commit_version BIGINT, _commit_timestamp TIMESTAMP"
+RUNS = "last_order_id BIGINT, version STRING, run BIGINT"
 
-def create_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Create the bronze, silver and gold namespaces and the ten typed tables if absent.
 
-    Existing namespaces and tables are left as they are. Returns the catalog listing.
+# ---- runs and their folders ----------------------------------------------------------------
+
+def _runs_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_runs"
+
+
+def read_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The completed runs of a warehouse: number, last order id, and the folder name of its tables."""
+    spark.createDataFrame([], RUNS).write.mode("ignore").partitionBy("run").parquet(_runs_path(root))
+    return spark.read.schema(RUNS).parquet(_runs_path(root))
+
+
+def latest_run(spark: SparkSession, root: str, before: int | None = None) -> Row | None:
+    """The latest completed run, or the latest before a given one."""
+    runs = read_runs(spark, root)
+    return (runs if before is None else runs.where(F.col("run") < before)).orderBy(F.col("run").desc()).first()
+
+
+@dataclass
+class Run:
+    """One attempt at a run: reads what the previous run left, writes to folders of its own."""
+
+    spark: SparkSession
+    root: str
+    number: int
+    previous: Row | None
+    version: str
+
+    @classmethod
+    def begin(cls, spark: SparkSession, root: str, number: int) -> Run:
+        latest = latest_run(spark, root)
+        if latest and latest.run > number:
+            raise ValueError(f"run {number} cannot be repeated after run {latest.run}")
+        return cls(spark, root.rstrip("/"), number, latest_run(spark, root, number), f"run-{number}-{uuid.uuid4().hex[:8]}")
+
+    def before(self, table: str) -> DataFrame:
+        """A table as the previous run left it; empty in the first run."""
+        if self.previous is None:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}/{self.previous.version}")
+
+    def write(self, rows: DataFrame, table: str) -> DataFrame:
+        path = f"{self.root}/{table}/{self.version}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def write_part(self, rows: DataFrame, table: str, *days: str) -> None:
+        """Add this run's rows to a table that keeps those of every run; a repeat replaces them."""
+        (rows.withColumn("run_id", F.lit(self.number).cast("bigint")).hint("rebalance", *days).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*days, "run_id").parquet(f"{self.root}/{table}"))
+
+    def complete(self, last_order_id: int) -> None:
+        """Make this attempt's tables the current ones."""
+        (self.spark.createDataFrame([(last_order_id, self.version, self.number)], RUNS).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(_runs_path(self.root)))
+
+
+# ---- the stages of a refresh, in order -------------------------------------------------------
+
+def merge_members(run: Run, dim: Dimension, batch: DataFrame, batch_ts: dt.datetime) -> DataFrame:
+    """Stage a batch's members with their keys and merge them into the audited table; returns the staged members."""
+    previous = run.before(MERGED[dim])
+    staged = run.write(assign_keys(batch, previous.select(*dim.columns), dim.attributes, dim.key), f"bronze/{dim.name}_raw")
+    merged, changes = upsert_audited(previous, staged, dim.key, dim.attributes, F.lit(batch_ts), run.number)
+    run.write(merged, MERGED[dim])
+    if dim is not GEO:
+        run.write_part(changes, f"{MERGED[dim]}_changes")
+    return staged
+
+
+def append_facts(run: Run, batch: DataFrame, members: dict[Dimension, DataFrame]) -> tuple[DataFrame, int]:
+    """Add a batch's facts to their order days; returns them and the last order id given so far."""
+    last = run.previous.last_order_id if run.previous else 0
+    run.write_part(build_facts(batch, members, first_id=last), "gold/fact_order", "order_date")
+    facts = run.spark.read.schema(SCHEMAS["gold/fact_order"]).parquet(f"{run.root}/gold/fact_order") \
+        .where(F.col("run_id") == run.number)
+    return facts, facts.agg(F.max("order_id")).first()[0]
+
+
+def _silver_changes(run: Run, dim: Dimension, gold: DataFrame) -> DataFrame:
+    table = MERGED[dim]
+    feed = run.spark.read.schema(SCHEMAS[table] + CHANGES + ", run_id BIGINT").parquet(f"{run.root}/{table}_changes")
+    return changes_since(feed, high_water_mark(gold), dim.key).drop(*CHANGE_COLUMNS, "run_id")
+
+
+def refresh_customers(run: Run, as_of: dt.date) -> None:
+    """Apply the silver customer changes since the gold table's last update to it."""
+    gold = run.before("gold/dim_customers")
+    changed = enrich_customers(_silver_changes(run, CUSTOMER, gold), as_of)
+    run.write(upsert(gold, changed, "customer_id", gold.columns), "gold/dim_customers")
+
+
+def refresh_products(run: Run, facts: DataFrame) -> None:
+    """Apply the silver product changes to the gold table, priced from running sums instead of all facts."""
+    sums = run.before("gold/product_sums").unionByName(product_sums(facts)).groupBy("product_key").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum("quantity").alias("quantity"))
+    gold = run.before("gold/dim_products")
+    changed = enrich_products(_silver_changes(run, PRODUCT, gold), run.write(sums, "gold/product_sums"))
+    run.write(upsert(gold, changed, "product_id", gold.columns), "gold/dim_products")
+
+
+def refresh(spark: SparkSession, root: str, landing: str, run: int, as_of: dt.date | None = None) -> int:
+    """One full refresh for the files landed since the previous run; returns the number of rows it took.
+
+    Ages are as of today by default. Afterwards the ten tables and both report views show the result by name.
     """
-    for layer in ("bronze", "silver", "gold"):
+    this = Run.begin(spark, root, run)
+    bronze = f"{this.root}/bronze/transactions_raw"
+    drain_landing(spark, landing, bronze, f"{this.root}/_checkpoints/bronze", run)
+    batch = spark.read.schema(SCHEMAS["bronze/transactions_raw"]).parquet(bronze).where(F.col("run_id") == run).drop("run_id")
+    taken, micros = batch.agg(F.count(F.lit(1)), F.unix_micros(F.max("landed_at"))).first()
+    if taken:
+        batch_ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        with ThreadPoolExecutor(len(MERGED)) as pool:  # the dimensions do not depend on each other
+            members = dict(zip(MERGED, pool.map(lambda dim: merge_members(this, dim, batch, batch_ts), MERGED)))
+        facts, last_order_id = append_facts(this, batch, members)
+        refresh_customers(this, as_of or dt.datetime.now(dt.timezone.utc).date())
+        refresh_products(this, facts)
+        this.complete(last_order_id)
+    show_tables(spark, root)
+    return taken
+
+
+# ---- names ---------------------------------------------------------------------------------
+
+def _place(root: str, table: str, part: str | None, latest: Row | None) -> str:
+    """The folder with a table's current rows: one for all runs if it is partitioned, else that of the latest run."""
+    folder = f"{root}/{table.replace('.', '/')}"
+    return folder if part else f"{folder}/{latest.version if latest else 'empty'}"
+
+
+def _create_table(spark: SparkSession, table: str, ddl: str, part: str | None, location: str, latest: Row | None) -> None:
+    by = f" PARTITIONED BY ({part})" if part else ""
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{by} LOCATION '{location}'")
+    _find_new_rows(spark, table, latest)
+
+
+def _find_new_rows(spark: SparkSession, table: str, latest: Row | None) -> None:
+    if latest and table == "gold.fact_order":  # the log of the stream that writes it lists the files of the other partitioned table
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if described["Type"] != "EXTERNAL":
+        raise ValueError(f"{table} is not a table of a warehouse folder")
+    return described["Location"].removeprefix("file:")
+
+
+def _create_missing(spark: SparkSession, root: str, latest: Row | None) -> None:
+    for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/{layer}'")
     for layer, name, ddl, part in WAREHOUSE_TABLES:
-        by = f" PARTITIONED BY ({part})" if part else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({ddl}) USING parquet{by} "
-                  f"LOCATION '{root}/{layer}/{name}'")
-    rows = []
-    for layer in ("bronze", "silver", "gold"):
-        for t in (t for t in spark.catalog.listTables(layer) if not t.isTemporary):
-            cols = spark.catalog.listColumns(f"{layer}.{t.name}")
-            rows.append((layer, t.name, len(cols), ", ".join(f"{c.name} {c.dataType}" for c in cols)))
-    return spark.createDataFrame(rows, "layer STRING, table_name STRING, column_count INT, columns STRING")
+        table = f"{layer}.{name}"
+        if not spark.catalog.tableExists(table):
+            _create_table(spark, table, ddl, part, _place(root, table, part, latest), latest)
+    for name, query in STORED_VIEWS.items():
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+
+
+def show_tables(spark: SparkSession, root: str) -> None:
+    """Make the ten table names and both report views show the current rows of the warehouse at ``root``.
+
+    Only names move; no data is written or deleted.
+    """
+    root = root.rstrip("/")
+    latest = latest_run(spark, root)
+    _create_missing(spark, root, latest)
+    for layer, name, ddl, part in WAREHOUSE_TABLES:
+        table = f"{layer}.{name}"
+        location = _place(root, table, part, latest)
+        if _location(spark, table) != location.removeprefix("file:"):
+            spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
+            _create_table(spark, table, ddl, part, location, latest)
+        else:
+            _find_new_rows(spark, table, latest)
+
 
+def create_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Create the bronze, silver and gold namespaces, the ten typed tables and the report views if absent.
 
-class Warehouse:
-    """Paths of the warehouse tables under one root, versioned by run id."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def path(self, table: str, run: int | None = None) -> str:
-        return f"{self.root}/{table}" + (f"/run={run}" if run is not None else "")
-
-    def runs(self, table: str) -> list[int]:
-        base = self.path(table).removeprefix("file:")
-        if not os.path.isdir(base):
-            return []
-        return sorted(int(d.split("=")[1]) for d in os.listdir(base)
-                      if d.startswith("run=") and os.path.exists(f"{base}/{d}/_SUCCESS"))
-
-    def latest(self, table: str, before: int, schema: str) -> DataFrame:
-        """The table as written by the latest run before ``before``, or empty."""
-        earlier = [r for r in self.runs(table) if r < before]
-        if not earlier:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table, earlier[-1]))
-
-    def write(self, df: DataFrame, table: str, run: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(table, run))
-        return self.spark.read.parquet(self.path(table, run))
-
-
-SILVER_SCHEMA = {
-    CUSTOMER: "customer_key BIGINT, full_name STRING, marital_status STRING, gender STRING, birthdate DATE, "
-              "created_at TIMESTAMP, updated_at TIMESTAMP",
-    PRODUCT: "product_key BIGINT, product_code STRING, name STRING, brand STRING, category STRING, "
-             "created_at TIMESTAMP, updated_at TIMESTAMP",
-    GEO: "geo_key BIGINT, address STRING, city STRING, state STRING, country STRING, "
-         "created_at TIMESTAMP, updated_at TIMESTAMP",
-}
-CHANGE_SCHEMA = {d: s + ", _change_type STRING, _commit_version BIGINT, _commit_timestamp TIMESTAMP"
-                 for d, s in SILVER_SCHEMA.items()}
-GOLD_CUSTOMERS = ("customer_id BIGINT, first_name STRING, last_name STRING, marital_status STRING, gender STRING, "
-                  "birthdate DATE, age INT, age_group STRING, updated_at TIMESTAMP")
-GOLD_PRODUCTS = ("product_id BIGINT, product_code STRING, name STRING, brand STRING, category STRING, "
-                 "product_cost FLOAT, updated_at TIMESTAMP")
-
-
-def refresh(spark: SparkSession, root: str, landing: str, run: int, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """One full refresh for the files landed since the previous run; ages are as of today by default."""
-    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
-    wh = Warehouse(spark, root)
-    drain_landing(spark, landing, wh.path("bronze/transactions_raw"), wh.path("_checkpoints/bronze"), run)
-    batch = spark.read.parquet(wh.path("bronze/transactions_raw")).where(F.col("run_id") == run).drop("run_id")
-    batch_ts = batch.agg(F.max("landed_at")).first()[0]
-    if batch_ts is None:
-        return {}
-    ts = F.lit(batch_ts)
-    staged = {}
-    for dim, layer in ((CUSTOMER, "silver/dim_customer_raw"), (PRODUCT, "silver/dim_products_raw"), (GEO, "gold/dim_geo")):
-        previous = wh.latest(layer, run, SILVER_SCHEMA[dim])
-        keyed = assign_keys(batch, previous.select(dim.key, *dim.attributes), dim.attributes, dim.key)
-        staged[dim] = wh.write(keyed, f"bronze/{dim.name}_raw", run)
-        snapshot, changes = upsert_audited(previous, staged[dim], dim.key, dim.attributes, ts, run)
-        wh.write(snapshot, layer, run)
-        if dim is not GEO:
-            wh.write(changes, f"{layer}_changes", run)
-
-    fact_dir = wh.path("gold/fact_order")
-    last_id = None
-    if os.path.isdir(fact_dir.removeprefix("file:")):
-        last_id = spark.read.parquet(fact_dir).where(F.col("run") < run).agg(F.max("order_id")).first()[0]
-    facts = build_facts(batch, staged, first_id=int(last_id or 0))
-    (facts.withColumn("run", F.lit(run)).hint("rebalance", "order_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date", "run").parquet(wh.path("gold/fact_order")))
-    all_facts = spark.read.parquet(wh.path("gold/fact_order")).where(F.col("run") <= run).select(*FACT_COLUMNS)
-
-    gold_c_prev = wh.latest("gold/dim_customers", run, GOLD_CUSTOMERS)
-    feed = spark.read.schema(CHANGE_SCHEMA[CUSTOMER]).parquet(wh.path("silver/dim_customer_raw_changes")) \
-        .where(F.col("_commit_version") <= run)
-    changed = changes_since(feed, high_water_mark(gold_c_prev), CUSTOMER.key).drop(
-        "_change_type", "_commit_version", "_commit_timestamp")
-    gold_c = wh.write(upsert(gold_c_prev, enrich_customers(changed, as_of), "customer_id",
-                             gold_c_prev.columns), "gold/dim_customers", run)
-
-    gold_p_prev = wh.latest("gold/dim_products", run, GOLD_PRODUCTS)
-    pfeed = spark.read.schema(CHANGE_SCHEMA[PRODUCT]).parquet(wh.path("silver/dim_products_raw_changes")) \
-        .where(F.col("_commit_version") <= run)
-    pchanged = changes_since(pfeed, high_water_mark(gold_p_prev), PRODUCT.key).drop(
-        "_change_type", "_commit_version", "_commit_timestamp")
-    gold_p = wh.write(upsert(gold_p_prev, enrich_products(pchanged, all_facts), "product_id",
-                             gold_p_prev.columns), "gold/dim_products", run)
-
-    gold_geo = spark.read.parquet(wh.path("gold/dim_geo", run))
-    return {
-        "fact_order": all_facts, "dim_customers": gold_c, "dim_products": gold_p, "dim_geo": gold_geo,
-        DEMOGRAPHICS_VIEW: publish_view(customer_demographics(all_facts, gold_c, gold_geo), DEMOGRAPHICS_VIEW),
-        MONTHLY_SALES_VIEW: publish_view(monthly_sales(all_facts, gold_geo), MONTHLY_SALES_VIEW),
-    }
+    Existing ones are left as they are. Tables of an existing warehouse show its current rows, so a
+    session with an empty catalog finds them again. Returns the catalog listing.
+    """
+    root = root.rstrip("/")
+    _create_missing(spark, root, latest_run(spark, root))
+    rows = []
+    for layer, name, _, _ in WAREHOUSE_TABLES:
+        columns = spark.catalog.listColumns(f"{layer}.{name}")
+        rows.append((layer, name, len(columns), ", ".join(f"{c.name} {c.dataType}" for c in columns)))
+    return spark.createDataFrame(rows, "layer STRING, table_name STRING, column_count INT, columns STRING")

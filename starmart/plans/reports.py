@@ -96,6 +96,42 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+# The same two reports as stored views over the gold tables.
+STORED_VIEWS = {
+    f"gold.{DEMOGRAPHICS_VIEW}": """
+WITH sales AS (
+  SELECT country, customer_key, CAST(total_amount AS DOUBLE) AS amount
+  FROM gold.fact_order JOIN gold.dim_geo USING (geo_key) WHERE country IS NOT NULL),
+revenue AS (SELECT country, sum(amount) AS country_revenue FROM sales GROUP BY country),
+buyers AS (
+  SELECT country, age_group, gender, count(DISTINCT customer_key) AS customer_count, count(*) AS order_count,
+         sum(amount) AS total_revenue
+  FROM sales JOIN gold.dim_customers ON customer_id = customer_key GROUP BY country, age_group, gender)
+SELECT country, age_group, gender, customer_count, order_count, total_revenue,
+       round(try_divide(100.0D * total_revenue, country_revenue), 2) AS revenue_pct_share
+FROM buyers JOIN revenue USING (country)
+ORDER BY country, revenue_pct_share DESC NULLS LAST""",
+    f"gold.{MONTHLY_SALES_VIEW}": """
+WITH spending AS (
+  SELECT country, trunc(order_date, 'month') AS first_day, customer_key, count(*) AS orders,
+         sum(CAST(total_amount AS DOUBLE)) AS amount
+  FROM gold.fact_order JOIN gold.dim_geo USING (geo_key) WHERE country IS NOT NULL
+  GROUP BY country, trunc(order_date, 'month'), customer_key),
+starters AS (
+  SELECT customer_key AS starter FROM gold.fact_order WHERE customer_key IS NOT NULL
+  GROUP BY customer_key HAVING day(min(order_date)) = 1),
+months AS (
+  SELECT country, first_day, sum(orders) AS order_count,
+         count(DISTINCT CASE WHEN first_day IS NOT NULL THEN starter END) AS new_customers, sum(amount) AS total_revenue
+  FROM spending LEFT JOIN starters ON customer_key = starter GROUP BY country, first_day),
+followed AS (
+  SELECT *, lag(total_revenue) OVER (PARTITION BY country ORDER BY first_day NULLS FIRST) AS before FROM months)
+SELECT country, timestamp_micros(unix_date(first_day) * 86400000000L) AS month, order_count, new_customers, total_revenue,
+       round(try_divide(100.0D * (total_revenue - before), before), 2) AS revenue_mom_growth
+FROM followed ORDER BY country, month NULLS FIRST""",
+}
+
+
 # ---- jobs -------------------------------------------------------------------------------
 
 def customer_demographics_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

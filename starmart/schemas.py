@@ -78,7 +78,7 @@ def _ddl(fields: list[tuple[str, str]]) -> str:
     return ", ".join(f"{n} {t}" for n, t in fields)
 
 
-# The ten warehouse tables: layer, name, column DDL and partition column.
+# The ten warehouse tables: layer, name, column DDL and partition columns.
 WAREHOUSE_TABLES: list[tuple[str, str, str, str | None]] = [
     ("bronze", "transactions_raw", _ddl([(n, t.simpleString().upper()) for n, t in BRONZE_FIELDS]
                                         + [("source_file", "STRING"), ("landed_at", "TIMESTAMP"), ("run_id", "BIGINT")]), "run_id"),
@@ -96,5 +96,5 @@ WAREHOUSE_TABLES: list[tuple[str, str, str, str | None]] = [
     ("gold", "dim_products", "product_id BIGINT, product_code STRING, name STRING, brand STRING, category STRING, "
                              "product_cost FLOAT, updated_at TIMESTAMP", None),
     ("gold", "fact_order", "order_id BIGINT, order_datetime TIMESTAMP, product_key BIGINT, customer_key BIGINT, "
-                           "geo_key BIGINT, total_quantity INT, total_amount FLOAT, order_date DATE", "order_date"),
+                           "geo_key BIGINT, total_quantity INT, total_amount FLOAT, order_date DATE, run_id BIGINT", "order_date, run_id"),
 ]

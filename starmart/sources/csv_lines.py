@@ -35,6 +35,15 @@ REASON_COLUMNS = [
 ]
 
 
+# Number and date forms of other countries that some exports hold, each with the same value in the feed's own form.
+FOREIGN_FORMS = {
+    "total_quantity": [(r"^N/A$", "")],
+    "total_amount": [(r"^\$(?=.)", ""), (r"^([+-]?[0-9]*),([0-9]*)$", "$1.$2")],
+    "order_datetime": [(r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$", "$3-$2-$1 $4:$5:0")],
+    "birthdate": [(r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$1-$2")],
+}
+
+
 def _unquote(field: Column) -> Column:
     body = F.replace(F.regexp_extract(field, _QUOTED_BODY, 1), F.lit('""'), F.lit('"'))
     rest = F.regexp_extract(field, _AFTER_CLOSE, 1)
@@ -65,8 +74,8 @@ def _computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse (file_name, line_no, line) rows.
+def parse_lines(lines: DataFrame, foreign: bool = False) -> DataFrame:
+    """Parse (file_name, line_no, line) rows; ``foreign`` also accepts the forms in ``FOREIGN_FORMS``.
 
     Returns one row per data line (header and empty lines dropped) with ``reason`` (NULL when
     the line is accepted) and the 16 typed bronze columns.
@@ -83,7 +92,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values = _computed_once(fields, F.transform("_f", _unquote), "_v")
     typed_cols, ok = [], {}
     for i, (name, _) in enumerate(BRONZE_FIELDS):
-        value, parses = _typed(F.get(F.col("_v"), i), name)
+        field = F.get(F.col("_v"), i)
+        for pattern, own in FOREIGN_FORMS.get(name, []) if foreign else []:
+            field = F.regexp_replace(field, pattern, own)
+        value, parses = _typed(field, name)
         typed_cols.append(value.alias(name))
         ok[name] = parses
     reason = F.when(F.size("_f") != F.lit(len(BRONZE_FIELDS)), F.lit("field_count"))

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from starmart.plans.ingest import csv_quarantine, land_csv_as_parquet
+from starmart.plans.ingest import csv_quarantine, land_csv_as_parquet, land_lines, reprocess_quarantine
 from starmart.schemas import BRONZE_COLUMNS
 from starmart.sources.csv_lines import HEADER, parse_lines
 from starmart.sources.tables import read_table
@@ -118,3 +118,24 @@ def test_landing_and_quarantine_partition_every_line(spark, sf001):
     data = lines.where((F.regexp_replace("line", "\r$", "") != HEADER) & (F.regexp_replace("line", "\r$", "") != ""))
     assert landed.count() + rejected.count() == data.count()
     assert landed.join(rejected, (landed.source_file == rejected.file_name) & (landed.line_no == rejected.line_no)).count() == 0
+
+
+def test_quarantined_lines_are_landed_once(spark, tmp_path):
+    good = "1,2024-4-3 7:5:9,abc-00001,lamp,Acme,Toys,1,2.5,1 Main St,Lyon,Rhone,France,Ann Lee,Single,Female,1990-12-31"
+    lines = [  # made up for the test
+        good, good.replace(",1,2.5,", ",N/A,$2.5,"), good.replace("2.5", '"$12,50"'),
+        good.replace("2024-4-3 7:5:9", "30/01/2024 10:05").replace("1990-12-31", "12/31/1990"),
+        good.replace("2024-4-3 7:5:9", "2024-02-30 1:1:1"), good.replace("1990-12-31", "31/12/1990"), "1,2024-4-3 7:5:9",
+        good.replace("2.5", "$")]
+    rows = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(lines, 2)], "file_name string, line_no int, line string")
+    landing, first, second, third = (str(tmp_path / n) for n in ("landing", "first", "second", "third"))
+    land_lines(rows, landing, first)
+    recovered, remaining = reprocess_quarantine(spark, landing, first, second)
+    got = {r.line_no: r for r in recovered.collect()}
+    assert sorted(got) == [3, 4, 5]
+    assert (got[3].total_quantity, got[3].total_amount, got[4].total_amount) == (None, 2.5, 12.5)
+    assert (str(got[5].order_datetime), str(got[5].birthdate)) == ("2024-01-30 10:05:00", "1990-12-31")
+    assert sorted(r.line_no for r in remaining.collect()) == [6, 7, 8, 9]
+    for quarantine, after in ((second, third), (first, str(tmp_path / "again"))):  # nothing new, and a broken-off run again
+        reprocess_quarantine(spark, landing, quarantine, after)
+        assert sorted(r.line_no for r in spark.read.parquet(landing).collect()) == [2, 3, 4, 5]
