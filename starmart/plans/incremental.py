@@ -1,15 +1,15 @@
 """The monthly sales summary maintained batch by batch.
 
-Stored state, rewritten per batch under the batch's id:
+Every batch adds rows to three stored tables, under its own number:
 
-* ``grain``: facts reduced to (country, month, customer) with order count and revenue;
-* ``firsts``: each customer's earliest non-NULL order date over all facts;
-* ``summary``: the report rows.
+* ``grain``: its facts reduced to (month, country, customer) with order count and revenue;
+* ``firsts``: the earliest order date it holds of each of its customers;
+* ``summary``: the report rows of the country-months that it changed.
 
-A batch changes the summary only in the country-months it adds facts to, and in those where a
-customer whose first order date moved (a late row can move it earlier) has facts. Only those
-rows are recomputed from the grain; growth is then re-derived for the countries touched, whose
-rows are one per month.
+Those are the country-months it adds facts to, and those where a customer buys whose first order
+moved to or from the first day of a month (a late row can move it). They are recomputed from the
+grain of their months. Nothing stored is rewritten: a country-month's current row is that of the
+latest batch, and a batch applied again replaces only its own rows by equal ones.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from starmart.session import new_run_dir
 from starmart.sources.tables import read_transactions
 from starmart.schemas import CUSTOMER, GEO
 
-GRAIN = "country STRING, month DATE, cust STRUCT<full_name: STRING, marital_status: STRING, gender: STRING, birthdate: DATE>, n BIGINT, rev DOUBLE"
-FIRSTS = "cust STRUCT<full_name: STRING, marital_status: STRING, gender: STRING, birthdate: DATE>, first_date DATE"
-SUMMARY = ("country STRING, month TIMESTAMP, order_count BIGINT, new_customers BIGINT, total_revenue DOUBLE, "
-           "revenue_mom_growth DOUBLE")
+_CUST = "cust STRUCT<full_name: STRING, marital_status: STRING, gender: STRING, birthdate: DATE>"
+TABLES = {
+    "grain": f"country STRING, {_CUST}, n BIGINT, rev DOUBLE, batch INT, month DATE",
+    "firsts": f"{_CUST}, first_date DATE, batch INT",
+    "summary": "country STRING, month DATE, order_count BIGINT, new_customers BIGINT, total_revenue DOUBLE, batch INT",
+}
 
 
 def _cust() -> F.Column:
@@ -58,53 +60,59 @@ def with_growth(rows: DataFrame) -> DataFrame:
                        "total_revenue", growth_pct("total_revenue", prev).alias("revenue_mom_growth"))
 
 
-def initial_state(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(grain, firsts, summary rows with a DATE month) from a full load."""
-    grain, firsts = batch_grain(rows)
-    return grain, firsts, summarize(grain, firsts)
+def _table(spark: SparkSession, state: str, name: str, up_to: int) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(f"{state}/{name}").where(F.col("batch") <= up_to)
 
 
-def apply_batch(grain: DataFrame, firsts: DataFrame, summary: DataFrame, batch: DataFrame
-                ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fold one batch into the state; recompute only the affected country-months."""
-    b_grain, b_firsts = batch_grain(batch)
-    new_grain = grain.unionByName(b_grain).groupBy("country", "month", "cust").agg(
-        F.sum("n").alias("n"), F.sum("rev").alias("rev"))
-    merged = firsts.unionByName(b_firsts).groupBy("cust").agg(F.min("first_date").alias("first_date"))
-    o, m = firsts.alias("o"), merged.alias("m")
-    moved = m.join(o, "cust", "left").where(~F.col("m.first_date").eqNullSafe(F.col("o.first_date"))).select("cust")
-    touched = b_grain.select("country", "month").unionByName(
-        new_grain.join(moved, "cust", "left_semi").select("country", "month")).distinct()
-    s, t, g = summary.alias("s"), touched.alias("t"), new_grain.alias("g")
-    null_safe = lambda a, b: F.col(f"{a}.country").eqNullSafe(F.col(f"{b}.country")) & \
-        F.col(f"{a}.month").eqNullSafe(F.col(f"{b}.month"))
-    redone = summarize(g.join(t, null_safe("g", "t"), "left_semi"), merged)
-    kept = s.join(t, null_safe("s", "t"), "left_anti")
-    return new_grain, merged, kept.unionByName(redone)
+def _add(rows: DataFrame, state: str, name: str, batch: int, *parts: str) -> None:
+    (rows.withColumn("batch", F.lit(batch)).hint("rebalance").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *parts).parquet(f"{state}/{name}"))
 
 
-def _persist(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _starts_month(date: str) -> F.Column:
+    return F.coalesce(F.dayofmonth(date) == 1, F.lit(False))
+
+
+def apply_batch(rows: DataFrame, state: str, batch: int) -> None:
+    """Add one batch of landed rows, numbered upwards, to the summary stored at ``state``."""
+    spark = rows.sparkSession
+    for name, part in zip(("grain", "firsts"), batch_grain(rows)):
+        _add(part, state, name, batch, *(["month"] if name == "grain" else []))
+    grain, firsts = _table(spark, state, "grain", batch), _table(spark, state, "firsts", batch)
+    own = firsts.where(F.col("batch") == batch).select("cust", F.col("first_date").alias("_own"))
+    before = firsts.where(F.col("batch") < batch).join(own.select("cust"), "cust", "left_semi") \
+        .groupBy("cust").agg(F.min("first_date").alias("_before"))
+    moved = own.join(before, "cust").withColumn("_now", F.least("_own", "_before")) \
+        .where(_starts_month("_now") != _starts_month("_before"))
+    touched = grain.where(F.col("batch") == batch).select("country", "month").unionByName(
+        grain.join(moved, "cust", "left_semi").select("country", "month")).distinct()
+    months = [r.month for r in touched.select("month").distinct().collect()]  # calendar months, not data rows
+    read = grain.where(F.col("month").isin([m for m in months if m]) | (F.col("month").isNull() & F.lit(None in months)))
+    g, t = read.alias("g"), touched.alias("t")
+    same = F.col("g.country").eqNullSafe(F.col("t.country")) & F.col("g.month").eqNullSafe(F.col("t.month"))
+    redone = summarize(g.join(t, same, "left_semi"), firsts.groupBy("cust").agg(F.min("first_date").alias("first_date")))
+    _add(redone, state, "summary", batch)
+
+
+def stored_summary(spark: SparkSession, state: str, up_to: int) -> DataFrame:
+    """The monthly sales report as it stood after a batch."""
+    measures = F.struct("order_count", "new_customers", "total_revenue")
+    current = _table(spark, state, "summary", up_to).groupBy("country", "month").agg(F.max_by(measures, "batch").alias("_row"))
+    return with_growth(current.select("country", "month", "_row.*")).orderBy(
+        F.col("country").asc_nulls_first(), F.col("month").asc_nulls_first())
 
 
 def incremental_monthly_sales_refresh(spark: SparkSession, data_dir: str, incremental_batches: int = 3) -> DataFrame:
     """The monthly sales summary after the last batch, kept up to date batch by batch.
 
-    The state is first built from all batches but the last ``incremental_batches``, and from the
-    first batch at least (an initial load), then each remaining batch is folded in, in date order, with the state
-    written after every batch so each step reads only what the previous one stored.
+    All batches but the last ``incremental_batches``, and the first at least, are applied as one initial
+    load; then each remaining batch is applied by itself, in date order.
     """
     rows = with_batch_date(read_transactions(spark, data_dir))
     dates = [r.batch_date for r in rows.select("batch_date").distinct().orderBy("batch_date").collect()]
     later = dates[max(1, len(dates) - incremental_batches):]
-    run = new_run_dir(spark, "monthly_sales")
-    initial = rows.where(F.col("batch_date") < F.lit(later[0])) if later else rows
-    grain, firsts, summary = initial_state(initial)
-    grain, firsts, summary = (_persist(grain, f"{run}/grain/0"), _persist(firsts, f"{run}/firsts/0"),
-                              _persist(summary, f"{run}/summary/0"))
-    for i, d in enumerate(later, start=1):
-        grain, firsts, summary = apply_batch(grain, firsts, summary, rows.where(F.col("batch_date") == F.lit(d)))
-        grain, firsts, summary = (_persist(grain, f"{run}/grain/{i}"), _persist(firsts, f"{run}/firsts/{i}"),
-                                  _persist(summary, f"{run}/summary/{i}"))
-    return with_growth(summary).orderBy(F.col("country").asc_nulls_first(), F.col("month").asc_nulls_first())
+    state = new_run_dir(spark, "monthly_sales")
+    apply_batch(rows.where(F.col("batch_date") < F.lit(later[0])) if later else rows, state, 0)
+    for batch, date in enumerate(later, start=1):
+        apply_batch(rows.where(F.col("batch_date") == F.lit(date)), state, batch)
+    return stored_summary(spark, state, len(later))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starmart.operators.changes import high_water_mark
 from starmart.operators.facts import write_fact_partitions
 from starmart.operators.keys import number_rows
-from starmart.plans.incremental import incremental_monthly_sales_refresh
-from starmart.plans.reports import monthly_sales_report
+from starmart.plans.incremental import apply_batch, incremental_monthly_sales_refresh, stored_summary
+from starmart.plans.reports import monthly_sales, monthly_sales_report
+from starmart.plans.star import Star
 from starmart.sources.csv_lines import parse_lines
 from tests.fixtures import edge_feed
 
@@ -27,6 +28,24 @@ def test_incremental_summary_equals_the_full_report(spark, tmp_path, batches):
     assert sorted(map(str, incremental_monthly_sales_refresh(spark, str(tmp_path)).collect())) == want != []
 
 
+def test_summary_after_every_batch_and_repeats(spark, tmp_path):
+    """A late order on the first of a month makes an earlier customer new, also in months without new facts."""
+    feed = edge_feed(spark)
+    late = feed.where("full_name = 'Dr. Bo Chen'").withColumn("order_datetime", F.expr("timestamp'2024-03-01 12:00:00'"))
+    parts, state = [feed.where(F.month("landed_at") == 4), feed.where(F.month("landed_at") == 6), late], str(tmp_path / "state")
+
+    def report(rows):
+        star = Star(rows)
+        return sorted(map(str, monthly_sales(star.facts(), star.dim_geo()).collect()))
+
+    wants = [report(parts[0]), report(feed), report(feed.unionByName(late))]
+    assert len({str(w) for w in wants}) == 3
+    for batch in (0, 1, 2, 2, 1):
+        apply_batch(parts[batch], state, batch)
+        assert sorted(map(str, stored_summary(spark, state, batch).collect())) == wants[batch]
+    assert sorted(map(str, stored_summary(spark, state, 2).collect())) == wants[2]
+
+
 def test_late_facts_join_their_day_and_a_batch_can_be_written_again(spark, tmp_path):
     types = "order_id BIGINT, order_date DATE"
     day = dt.date(2024, 4, 1)
