@@ -87,14 +87,32 @@ def _regions(elements: Elements, length: int, gram: int, same_document: bool,
 
 
 def _settle(same_document: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows ordered by anchor, region, document and place: repeated regions, and open ones."""
-    for anchor, region, doc, place in tb.whole_groups(batches):
-        again = _later(_changes(anchor, region), doc, same_document) | (place < 0)
+    """From rows ordered by anchor, region, document and place: repeated regions, and open ones.
+
+    Rows are handled as they come, however many share an anchor: only the first row of the last region
+    is taken along. An anchor that goes on in the next batch counts as having different surroundings,
+    which costs a second look and changes no result.
+    """
+    taken: list[np.ndarray] = []
+    for batch in batches:
+        columns = [column.to_numpy() for column in batch.columns]
+        if not len(columns[0]):
+            continue
+        if taken:
+            columns = [np.concatenate(side) for side in zip(taken, columns)]
+        anchor, region, doc, place = columns
+        new = _changes(anchor, region)
+        again = _later(new, doc, same_document) | (place < 0)
         groups = np.flatnonzero(_changes(anchor))
         mixed = np.minimum.reduceat(region, groups) != np.maximum.reduceat(region, groups)
         if not same_document:
             mixed &= np.minimum.reduceat(doc, groups) != np.maximum.reduceat(doc, groups)
+        mixed[-1] = True
+        mixed[0] |= bool(taken)
         out = again | np.repeat(mixed, np.diff(np.append(groups, len(anchor))))
+        out[:len(taken) > 0] = False
+        first = np.flatnonzero(new)[-1:]
+        taken = [column[first] for column in columns]
         yield pa.RecordBatch.from_pydict({"doc_id": doc[out], "place": np.abs(place[out]), "repeated": again[out]})
 
 

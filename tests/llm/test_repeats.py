@@ -54,6 +54,21 @@ def test_passages_equal_brute_force(spark, seed):
     assert sum(removed > 0 for _, removed, _ in got.values()) > 20
 
 
+def test_groups_longer_than_a_batch(spark):
+    table = documents(spark, texts(3)).cache()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        strings = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.without_repeated_strings(table).collect()}
+        passages = {r.doc_id: (r.n_words, r.n_removed, r.kept_text.encode()) for r in factor_dedup.without_repeated_passages(table).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    rows = [(r.doc_id, r.text) for r in table.collect()]
+    assert strings == without_strings(rows, 50)
+    assert passages == without_passages(rows, 20)
+
+
 def test_queries_on_files(spark, tmp_path):
     text = " ".join(str(i) for i in range(40))
     documents(spark, [text, None, text + " x", ""]).write.parquet(str(tmp_path / "documents.parquet"))
