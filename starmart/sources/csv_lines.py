@@ -9,11 +9,12 @@ an unclosed quote runs to the line's end; an empty unquoted field is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import parse_utc_timestamp
 from starmart.schemas import BRONZE_COLUMNS, BRONZE_FIELDS
+from starmart.session import new_run_dir
 
 HEADER = ",".join(BRONZE_COLUMNS)
 
@@ -105,8 +106,20 @@ def parse_lines(lines: DataFrame, foreign: bool = False) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw CSV export files as (file_name, line_no, line), one row per line of each file."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("_pos", "line")) \
-        .select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    """Raw CSV export files as (file_name, line_no, line), one row per line of each file.
+
+    Many tasks read a large file in blocks. A line's number is its place in its block after the lines of
+    the file's earlier blocks; the lines are written once with their places, then numbered from that copy.
+    ``file_name`` is the file's name with that of its folder.
+    """
+    placed = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    copy = f"{new_run_dir(spark, 'lines')}/placed"
+    placed.write.parquet(copy)
+    placed = spark.read.schema(placed.schema).parquet(copy)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return placed.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.ingest import csv_quarantine, land_csv_as_parquet, land_lines, reprocess_quarantine
 from starmart.schemas import BRONZE_COLUMNS
-from starmart.sources.csv_lines import HEADER, parse_lines
+from starmart.sources.csv_lines import HEADER, parse_lines, read_csv_lines
 from starmart.sources.tables import read_table
 
 
@@ -139,3 +139,19 @@ def test_quarantined_lines_are_landed_once(spark, tmp_path):
     for quarantine, after in ((second, third), (first, str(tmp_path / "again"))):  # nothing new, and a broken-off run again
         reprocess_quarantine(spark, landing, quarantine, after)
         assert sorted(r.line_no for r in spark.read.parquet(landing).collect()) == [2, 3, 4, 5]
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, tmp_path):
+    texts = {"a.csv": [f"line {i}" for i in range(500)], "b.csv": ["x\r", "", "y"]}
+    (tmp_path / "raw").mkdir()
+    for name, lines in texts.items():
+        (tmp_path / "raw" / name).write_bytes("\n".join(lines).encode())
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "700b")
+    try:
+        rows = read_csv_lines(spark, str(tmp_path / "raw")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    want = [(f"raw/{name}", i, line) for name, lines in texts.items() for i, line in enumerate(lines, start=1)]
+    assert sorted((r.file_name, r.line_no, r.line) for r in rows) == want
