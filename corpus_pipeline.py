@@ -17,21 +17,19 @@ from starmart.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any language, and fills in a missing ``lang``."""
-    found = language.predict(docs, *language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return (docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    model = language.fit(docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text"))))
+    found = language.predict(docs, *model, keep=docs.columns).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return simhash.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    hits = decontamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(hits.where(F.size("hits") > 0).select("doc_id"), "doc_id", "left_anti")
+    return decontamination.without_hits(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

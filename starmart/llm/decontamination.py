@@ -13,6 +13,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,21 @@ def _find(index: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
                                           "hits": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), hits)})
 
 
+def _without(index: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in tb.chunks(batches):
+        hits = pa.chunked_array([found.column("hits") for found in _find(index, [batch])]).combine_chunks()
+        yield batch.filter(pc.equal(pc.list_value_length(hits), 0))
+
+
+def _indexes(documents: DataFrame, items: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The items' index in blocks of limited size."""
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = size // block_bytes + 1
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text")
+        yield documents.sparkSession.sparkContext.broadcast(_index(documents, part.toArrow()))
+
+
 def benchmark_hits(documents: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """doc_id, n_words and ``hits``: where windows of which items lie in the text, in words.
 
@@ -105,18 +121,21 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, block_bytes: int = BL
     size, each probed by every document, so a benchmark of any size is searched whole. Null or
     empty texts hold no words and match nothing; an item shorter than a window is one window.
     """
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = size // block_bytes + 1
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text")
-        index = documents.sparkSession.sparkContext.broadcast(_index(documents, part.toArrow()))
-        found.append(documents.select("doc_id", "text").mapInArrow(partial(_find, index), f"doc_id long, n_words long, hits {HITS}"))
-    if blocks == 1:
+    found = [documents.select("doc_id", "text").mapInArrow(partial(_find, index), f"doc_id long, n_words long, hits {HITS}")
+             for index in _indexes(documents, items, block_bytes)]
+    if len(found) == 1:
         return found[0]
     return reduce(DataFrame.union, found).groupBy("doc_id").agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"))
 
 
+def without_hits(documents: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``documents`` whose text holds no window of any item; each row is judged by itself."""
+    left = documents
+    for index in _indexes(documents, items, block_bytes):
+        left = left.mapInArrow(partial(_without, index), documents.schema)
+    return left
+
+
 def words_hit(hits: Column) -> Column:
     """How many words lie inside any of the hits."""
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach"))

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,22 +169,38 @@ def document_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
                         _written(F.array_sort(F.concat("fixed", "added"))).alias("spans"))
 
 
-def _mask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _mask(patterns: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, kinds = patterns.value
+    for batch in tb.chunks(batches):
         texts = batch.column("text").to_pylist()
-        for row, spans in enumerate(batch.column("all").to_pylist()):
-            done, parts = 0, []
-            for span in spans or ():
-                if span["start"] >= done:
-                    parts += [texts[row][done:span["start"]], f"[{KINDS[span['kind']]}]"]
-                done = max(done, span["end"])
-            if parts:
-                texts[row] = "".join(parts) + texts[row][done:]
-        columns = {name: batch.column(name) for name in batch.schema.names if name != "all"}
+        for found in _mentions([batch]):
+            for row, mentions in enumerate(found.column("mentions").to_pylist()):
+                spans = []
+                for m in mentions:
+                    kind = [m["kind"]]
+                    if m["kind"] is None:
+                        at = tb.member(np.array(m["patterns"], np.int64), names)
+                        kind = kinds[at[at >= 0]].tolist()
+                    if kind:
+                        spans.append((m["start"], min(kind), m["end"]))
+                done, parts = 0, []
+                for start, kind, end in sorted(spans):
+                    if start >= done:
+                        parts += [texts[row][done:start], f"[{KINDS[kind]}]"]
+                    done = max(done, end)
+                if parts:
+                    texts[row] = "".join(parts) + texts[row][done:]
+        columns = {name: batch.column(name) for name in batch.schema.names}
         yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.string())})
 
 
 def masked_documents(documents: DataFrame) -> DataFrame:
-    """The documents with each piece of personal data replaced by its kind in brackets."""
-    spans = personal_data(documents).select("doc_id", F.array_sort(F.concat("fixed", "added")).alias("all")).where(F.size("all") > 0)
-    return documents.join(spans, "doc_id", "left").select(*documents.columns, "all").mapInArrow(_mask, documents.schema)
+    """The documents with each piece of personal data replaced by its kind in brackets.
+
+    Every row is masked by itself, whatever its id; only the confident patterns are broadcast.
+    """
+    found = documents.select("doc_id", "text").mapInArrow(_mentions, f"doc_id long, mentions {MENTIONS}")
+    single = found.select(F.explode("mentions").alias("m")).select("m.*")
+    good = confident_patterns(single.select(F.explode("patterns").alias("pattern"), "value", "kind")).orderBy("pattern").toPandas()
+    patterns = documents.sparkSession.sparkContext.broadcast((good["pattern"].to_numpy(np.int64), good["kind"].to_numpy(np.int64)))
+    return documents.mapInArrow(partial(_mask, patterns), documents.schema)

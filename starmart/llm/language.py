@@ -9,13 +9,14 @@ scored by products of presence matrices with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starmart.llm import textbytes as tb
 from starmart.sources.tables import read_table
@@ -83,7 +84,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     return languages, (marks.T @ (whiten @ weights)).astype(np.float32)
 
 
-def _predict(languages: list[str], matrix: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(languages: list[str], matrix: np.ndarray, keep: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = np.array([*languages, UNKNOWN], object)
     for batch in tb.chunks(batches, most_rows=256):
         data, offsets = tb.text_buffer(batch.column("text"))
@@ -93,12 +94,13 @@ def _predict(languages: list[str], matrix: np.ndarray, batches: Iterable[pa.Reco
             grams = presence(data, offsets)[known]
             scores = grams @ matrix / np.sqrt(grams.sum(1, keepdims=True))
             best[known], score[known] = scores.argmax(1), np.clip(scores.max(1), 0, 1)
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": score})
+        yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in keep} | {"lang_pred": pa.array(names[best], pa.string()), "score": score})
 
 
-def predict(documents: DataFrame, languages: list[str], matrix: np.ndarray) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of every text; ``und`` with score 0 where no letter is."""
-    return documents.select("doc_id", "text").mapInArrow(partial(_predict, languages, matrix), "doc_id long, lang_pred string, score double")
+def predict(documents: DataFrame, languages: list[str], matrix: np.ndarray, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, lang_pred and score (0 to 1) of every text; ``und`` with score 0 where no letter is."""
+    schema = StructType([*documents.select(*keep).schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(partial(_predict, languages, matrix, list(keep)), schema)
 
 
 def held_out(share: int) -> F.Column:

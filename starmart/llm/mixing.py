@@ -82,7 +82,11 @@ def mix_plan(documents: DataFrame, seed: int = SEED) -> DataFrame:
     Null texts have size 0 and null sources form a source of their own; a source without any word
     keeps its documents once. Only (doc_id, source, size) is kept and shuffled, never a text.
     """
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    return _planned(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), seed)
+
+
+def _planned(sizes: DataFrame, seed: int) -> DataFrame:
+    sizes = stored(sizes, "sizes")
     sources = cycled_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     return sampled_repetitions(sizes, source_targets(sources), seed)
 
@@ -94,7 +98,14 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, seed: int = SEED) -> DataFrame:
-    """The mix itself: every document as often as its plan says, numbered by ``repetition``."""
-    copies = mix_plan(documents, seed).where("copies > 0").select("doc_id", "copies")
-    return (documents.join(copies, "doc_id")
-            .withColumn("repetition", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies"))
+    """The mix itself: every document as often as its plan says, numbered by ``repetition``.
+
+    Ids can be null or occur several times: rows are planned by a hash of all their columns, and
+    equal rows are drawn together.
+    """
+    rows = documents.withColumn("row_key", F.xxhash64(*documents.columns))
+    sizes = (rows.select(F.col("row_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+             .groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
+    copies = _planned(sizes, seed).where("copies > 0").select(F.col("doc_id").alias("p_key"), F.col("source").alias("p_source"), "copies")
+    return (rows.join(copies, (F.col("row_key") == F.col("p_key")) & F.col("source").eqNullSafe(F.col("p_source")))
+            .withColumn("repetition", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*documents.columns, "repetition"))

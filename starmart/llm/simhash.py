@@ -131,6 +131,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, the one with the smallest doc_id.
+
+    Ids can be null or occur several times, so rows are told apart by a hash of all their columns.
+    """
+    rows = documents.withColumn("row_key", F.xxhash64(*documents.columns))
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key").alias("row_key"))
+    first = (rows.select("row_key", "doc_id").distinct().join(groups, "row_key").groupBy("component_id")
+             .agg(F.min(order)["row_key"].alias("row_key")).select("row_key"))
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(documents.columns)
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))

@@ -84,3 +84,20 @@ def test_pipeline_stages_in_order(spark, tmp_path):
     assert set(kept) - {69} == {3 * i for i in range(20) if i != 5}
     assert "example.org" not in "".join(kept.values())
     assert set(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().toPandas()["doc_id"]) <= set(kept)
+
+
+def test_pipeline_keeps_rows_with_repeated_and_missing_ids(spark, tmp_path):
+    # Made-up documents; the last ones hold a made-up address.
+    plain = [prose(random.Random(i), 60) for i in range(12)]
+    mail = [f"{prose(random.Random(50 + i), 60)} mail to a.b@example.org" for i in range(2)]
+    rows = [(1, plain[0])] * 4 + [(2, plain[1]), (2, plain[2]), (2, plain[3])] + [(None, t) for t in plain[4:]] + [(5, mail[0]), (5, mail[1])]
+    table = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([("q", plain[3]), ("r", plain[4])], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    sizes, docs = [], table
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+        sizes.append(docs.count())
+    assert sizes == [17, 14, 12, 12, 12]
+    found = Counter((r.doc_id, r.text) for r in docs.collect())
+    masked = [(5, t.replace("a.b@example.org", "[email]")) for t in mail]
+    assert found == Counter([(1, plain[0]), (2, plain[1]), (2, plain[2]), *((None, t) for t in plain[5:]), *masked])
