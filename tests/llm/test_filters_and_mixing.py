@@ -101,3 +101,9 @@ def test_pipeline_keeps_rows_with_repeated_and_missing_ids(spark, tmp_path):
     found = Counter((r.doc_id, r.text) for r in docs.collect())
     masked = [(5, t.replace("a.b@example.org", "[email]")) for t in mail]
     assert found == Counter([(1, plain[0]), (2, plain[1]), (2, plain[2]), *((None, t) for t in plain[5:]), *masked])
+
+
+def test_unlabelled_documents_stay_without_a_language(spark, tmp_path):
+    table = documents(spark, ["some words", "12 !", None, "", "кот"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, table, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.text, r.lang) for r in kept] == [("some words", None), ("кот", None)]
