@@ -105,7 +105,7 @@ def _hash(text: str) -> int:
 
 def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tb.chunks(batches, "html"):
-        hosts, places, contents, looks = [], [], [], []
+        hosts, places, contents, looks, copies = [], [], [], [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             page: dict[str, list[str]] = {}
             children: dict[str, list[str]] = {}
@@ -114,6 +114,7 @@ def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     page.setdefault(place, []).append(text)
                     parent, _, tag = place.rpartition("/")
                     children.setdefault(parent, []).append(tag)
+            whole = _hash("\0".join(f"{place}\0{text}" for place, texts in page.items() for text in texts))
             for place, texts in page.items():
                 look = _hash(" ".join(children[place.rpartition("/")[0]]))
                 for text in set(texts):
@@ -121,18 +122,22 @@ def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     places.append(place)
                     contents.append(_hash(text))
                     looks.append(look)
+                    copies.append(whole)
         yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "place": pa.array(places, pa.string()),
-                                          "content": pa.array(contents, pa.int64()), "look": pa.array(looks, pa.int64())})
+                                          "content": pa.array(contents, pa.int64()), "look": pa.array(looks, pa.int64()),
+                                          "page": pa.array(copies, pa.int64())})
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
     """(host, place, importance from 0 to 1) of the merged tree's text nodes, from (host, html).
 
     Content: a text on k of the node's m pages has the entropy log k / log m over them; importance is
-    what the texts' mean entropy leaves. Presentation: the entropy of the parent's looks over the pages.
+    what the texts' mean entropy leaves. Pages of a host with the same texts at the same places count once,
+    so copies of an article do not make it look like boilerplate. Presentation: the entropy of the parent's looks over the pages.
     Nodes on fewer than MIN_PAGES pages tell nothing and keep the importance 1.
     """
-    texts = (pages.select("host", "html").mapInArrow(_nodes, "host string, place string, content long, look long")
+    texts = (pages.select("host", "html").mapInArrow(_nodes, "host string, place string, content long, look long, page long")
+             .distinct()
              .groupBy("host", "place", "look", "content").agg(F.count("*").alias("n")))
     texts = stored(texts, "tree")
     looks = texts.groupBy("host", "place", "look").agg(F.max("n").alias("n")).groupBy("host", "place").agg(

@@ -26,3 +26,10 @@ def test_texts_repeated_over_a_site_are_removed(spark):
     got = [r.text for r in html.main_texts(pages(spark, rows)).orderBy("page_id").collect()]
     assert got[:30] == [f"Story {i} of day {i}." for i in range(30)]
     assert got[30] == "Story 99 of day 99. All our offers this week"
+
+
+def test_copies_of_an_article_are_no_boilerplate(spark):
+    page = "<body><article><p>{0} begins.</p><p>{0} ends.</p></article></body>"
+    rows = [("news.org", page.format("Copy"))] * 11 + [("news.org", page.format("Other"))]
+    got = [r.text for r in html.main_texts(pages(spark, rows)).orderBy("page_id").collect()]
+    assert got == ["Copy begins. Copy ends."] * 11 + ["Other begins. Other ends."]
