@@ -24,7 +24,6 @@ from starmart.sources.tables import read_table
 
 MIN_IMPORTANCE = 0.2
 CONTENT_WEIGHT = 0.9
-MIN_PAGES = 10
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -131,10 +130,11 @@ def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def node_importance(pages: DataFrame) -> DataFrame:
     """(host, place, importance from 0 to 1) of the merged tree's text nodes, from (host, html).
 
-    Content: a text on k of the node's m pages has the entropy log k / log m over them; importance is
+    Content: a text on k of the node's m pages has the entropy log k / log (m + 1) over them; importance is
     what the texts' mean entropy leaves. Pages of a host with the same texts at the same places count once,
     so copies of an article do not make it look like boilerplate. Presentation: the entropy of the parent's looks over the pages.
-    Nodes on fewer than MIN_PAGES pages tell nothing and keep the importance 1.
+    The one page added to m stands for pages not seen: what repeats on all of a few pages matters
+    little, and less with every page more.
     """
     texts = (pages.select("host", "html").mapInArrow(_nodes, "host string, place string, content long, look long, page long")
              .distinct()
@@ -144,11 +144,11 @@ def node_importance(pages: DataFrame) -> DataFrame:
         F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("spread"))
     contents = texts.groupBy("host", "place", "content").agg(F.sum("n").alias("n")).groupBy("host", "place").agg(
         F.sum("n").alias("all"), F.max("n").alias("most"), F.sum(F.col("n") * F.log("n")).alias("shared"))
-    pages_there = F.greatest("m", "most", F.lit(2))
+    pages_there = F.greatest("m", "most") + 1
     content = 1 - F.col("shared") / F.col("all") / F.log(pages_there)
     presentation = (F.log("m") - F.col("spread") / F.col("m")) / F.log(pages_there)
-    known = F.when(F.greatest("m", "most") < MIN_PAGES, 1.0).otherwise(CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * presentation)
-    return contents.join(looks, ["host", "place"]).select("host", "place", known.alias("importance"))
+    importance = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * presentation
+    return contents.join(looks, ["host", "place"]).select("host", "place", importance.alias("importance"))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,3 +33,13 @@ def test_copies_of_an_article_are_no_boilerplate(spark):
     rows = [("news.org", page.format("Copy"))] * 11 + [("news.org", page.format("Other"))]
     got = [r.text for r in html.main_texts(pages(spark, rows)).orderBy("page_id").collect()]
     assert got == ["Copy begins. Copy ends."] * 11 + ["Other begins. Other ends."]
+
+
+def test_small_sites_lose_their_repeated_texts(spark):
+    page = "<body><div><p>Story {0} of day {0}.</p></div><div class='x7'><p>All our offers this week</p></div></body>"
+    rows = [(f"shop{n}.org", page.format(i)) for n in (3, 5, 9) for i in range(n)]
+    table = pages(spark, rows)
+    assert [r.text for r in html.main_texts(table).orderBy("page_id").collect()] == [f"Story {i} of day {i}." for n in (3, 5, 9) for i in range(n)]
+    sites = table.selectExpr("split(url, '/')[2] AS host", "html")
+    found = html.node_importance(sites).where("place LIKE '%x7%'").orderBy("host").collect()
+    assert 0.2 > found[0].importance > found[1].importance > found[2].importance > 0
