@@ -26,7 +26,6 @@ from starmart.sources.tables import read_table
 CLASSES = 128
 FEATURE_BITS = 14
 BATCH = 4096
-TRAIN_EVERY = 4
 RATE = 0.3
 FREQUENT_WORDS = 100_000
 SAMPLE_TEXTS = 5_000
@@ -118,15 +117,14 @@ def _rare_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(bias: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adaptive gradient steps over this partition's texts; each row of weights with its number of uses."""
+    """Adaptive gradient steps over every token of this partition's texts; each row of weights with its number of uses."""
     weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
     squares, uses = np.full(len(weights), 1e-6, np.float32), np.zeros(len(weights), np.int64)
     for batch in tb.chunks(batches):
         word, kind, offsets = tokens(batch.column("text"))
         feature = features(word, offsets)
-        chosen = np.flatnonzero(tb.mixed(word + np.arange(len(word), dtype=np.uint64)) % np.uint64(TRAIN_EVERY) == 0)
-        for begin in range(0, len(chosen), BATCH):
-            at = chosen[begin:begin + BATCH]
+        for begin in range(0, len(word), BATCH):
+            at = np.arange(begin, min(begin + BATCH, len(word)))
             error = np.exp(_log_softmax(weights, bias, feature[at]))
             error[np.arange(len(at)), kind[at]] -= 1
             flat = feature[at].ravel()

@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starmart.llm import language_model
@@ -26,6 +28,12 @@ def test_base_score_equals_brute_force_and_model_predicts_better(spark, monkeypa
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_every_token_is_trained_on():
+    batch = pa.RecordBatch.from_pydict({"text": [t or "" for t in texts(6, 20)]})
+    trained, = language_model._train(np.zeros(language_model.CLASSES, np.float32), [batch])
+    assert sum(trained.column("uses").to_pylist()) == 3 * len(language_model.tokens(batch.column("text"))[0])
+
+
 def test_no_training_texts(spark):
     table = documents(spark, ["a b", None]).withColumn("held_out", F.lit(True))
     rows = language_model.score_texts(table).orderBy("doc_id").collect()
