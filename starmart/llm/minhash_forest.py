@@ -29,7 +29,7 @@ ROOT = 3
 #: ... and these tell which of the others are nearest.
 DEEPER = 5
 DEEPER_BITS = 12
-NEIGHBOURS = 12
+NEIGHBOURS = 6
 ROWS_PER_RANGE = 20_000
 
 FACTORS = np.random.default_rng(20240713).integers(1, 2**31, (TREES, ROOT + DEEPER), dtype=np.uint32) * 2 + 1
@@ -94,7 +94,7 @@ def _first(*columns: str) -> Column:
     return F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *columns))
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(most: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of rows that stand close to each other below the same root.
 
     The rows come ordered by root and deeper values, and are handled as they come: only the last few are
@@ -109,16 +109,16 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if old:
             columns = [np.concatenate(side) for side in zip(taken, columns)]
         root, node, size = columns
-        places = [np.flatnonzero(root[lag:] == root[:-lag]) for lag in range(1, min(NEIGHBOURS + 1, len(root)))]
+        places = [np.flatnonzero(root[lag:] == root[:-lag]) for lag in range(1, min(most + 1, len(root)))]
         a = np.concatenate([np.zeros(0, np.int64), *places])
         b = a + np.repeat(np.arange(len(places)) + 1, [len(found) for found in places])
         a, b = a[b >= old], b[b >= old]
-        taken = [column[-NEIGHBOURS:] for column in columns]
+        taken = [column[-most:] for column in columns]
         yield pa.RecordBatch.from_pydict({"a": node[a], "size_a": size[a], "b": node[b], "size_b": size[b]})
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that stand close to each other in any tree.
+    """Pairs (a, b) of sets that stand close to each other in any tree, and how often they ``met``.
 
     In regions with more members than neighbours each member is also paired with the first document, so
     that an original meets all its edited copies, however many they are and however little they resemble
@@ -129,11 +129,12 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     entries = nodes.select(tree.alias("tree"), "node", "size", "doc_id").select("tree.*", "node", "size", "doc_id")
     ranges = nodes.count() * TREES // ROWS_PER_RANGE + 1
     ordered = entries.repartitionByRange(ranges, "root", "deeper", "node").sortWithinPartitions("root", "deeper", "node")
-    near = ordered.select("root", "node", "size").mapInArrow(_neighbours, "a long, size_a long, b long, size_b long")
+    near = ordered.select("root", "node", "size").mapInArrow(partial(_neighbours, NEIGHBOURS), "a long, size_a long, b long, size_b long")
     crowded = entries.groupBy("root").agg(F.count(F.lit(1)).alias("n"), _first("node", "size").alias("first")).where(F.col("n") > NEIGHBOURS + 1)
     central = entries.join(crowded, "root").select(F.col("first.node").alias("a"), F.col("first.size").alias("size_a"), F.col("node").alias("b"), F.col("size").alias("size_b"))
     alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    return near.union(central).where(alike & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return near.union(central).where(alike & (F.col("a") != F.col("b"))).groupBy(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,6 +146,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed pairs that connect all sets which any confirmed pair connects.
+
+    Each set is first compared with the one it met most often. Pairs within the groups that this gives
+    can add nothing, so only those between two groups are compared too, and large groups cost little.
+    """
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("own"), F.col("b").alias("other")),
+                                          F.struct(F.col("b").alias("own"), F.col("a").alias("other")))).alias("end"), "met").select("end.*", "met")
+    nearest = ends.groupBy("own").agg(F.max_by("other", F.struct("met", "other")).alias("other"))
+    nearest = nearest.select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).distinct()
+    links = stored(_confirmed(nearest, sets, percent), "links")
+    groups = connected_components(links)
+    between = pairs.select("a", "b")
+    for side in ("a", "b"):
+        group = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        between = between.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+    return links.union(_confirmed(between.where("group_a <> group_b").select("a", "b"), sets, percent))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over similar documents.
 
@@ -152,7 +172,6 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     with fewer words than a shingle is one shingle; null texts and texts without words are linked with nothing.
     Equal sets count once in the search, so copies cost nothing there. Repeated rows stay, each in its group.
     """
-    spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = stored(texts.select("doc_id", "text_key", "text").mapInArrow(
         partial(_signed, shingle_words), "doc_id long, text_key long, n_shingles long, node long, orders array<long>"), "signatures")
@@ -166,8 +185,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
     sets = stored(texts.join(wanted, same).select("node", "text").mapInArrow(partial(_sets, shingle_words), "node long, shingles array<long>")
                   .dropDuplicates(["node"]), "shingles")
-    links = _confirmed(pairs, sets, percent)
-    groups = connected_components(links)
+    groups = connected_components(_links(pairs, sets, percent))
     found = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = found.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return found.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
