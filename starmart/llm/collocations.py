@@ -28,8 +28,8 @@ from starmart.sources.tables import read_table
 LONGEST = 5
 SUPPORT = 100
 BEST = 2000
-BLOCK_BYTES = 8 << 20
-PHRASES_PER_BUCKET = 4_000_000
+BLOCK_BYTES = 2 << 20
+PHRASES_PER_BUCKET = 1_000_000
 NO_LANGUAGE = "und"
 
 ENDS = np.zeros(256, bool)
