@@ -28,8 +28,8 @@ from starmart.sources.tables import read_table
 LONGEST = 5
 SUPPORT = 100
 BEST = 2000
-BLOCK_BYTES = 2 << 20
-PHRASES_PER_BUCKET = 1_000_000
+BLOCK_BYTES = 1 << 18
+PHRASES_PER_BUCKET = 2_000_000
 NO_LANGUAGE = "und"
 
 ENDS = np.zeros(256, bool)
@@ -40,8 +40,8 @@ GAP[[0x20, 0x09]] = True
 RELATION = "block long, lang string, words binary, starts binary"
 
 
-def _sequence(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The texts' words as hashes with a zero between pieces; the distinct words, and their hashes."""
+def _sequence(texts: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The texts' words as hashes with a zero between pieces; those not in ``seen``, and how they are spelled."""
     data, offsets = tb.text_buffer(texts)
     data = tb.LOWER[data]
     starts, ends, offsets = tb.word_spans(data, offsets, GAP)
@@ -52,21 +52,23 @@ def _sequence(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     words = np.zeros(len(starts) + new.sum(), np.uint64)
     words[np.arange(len(starts)) + np.cumsum(new)] = codes
     distinct, first = np.unique(codes, return_index=True)
+    distinct, first = distinct[tb.member(distinct, seen) < 0], first[tb.member(distinct, seen) < 0]
     spelled = [data[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    return words, pa.array(spelled, pa.binary()).cast(pa.string()), distinct
+    return words, distinct, pa.array(spelled, pa.binary()).cast(pa.string())
 
 
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = TaskContext.get().partitionId() << 32
+    block, seen = TaskContext.get().partitionId() << 32, np.zeros(0, np.uint64)
     for batch in tb.chunks(batches, most_bytes=BLOCK_BYTES):
         langs = pc.fill_null(batch.column("lang"), NO_LANGUAGE)
         for lang in pc.unique(langs):
-            words, spelled, codes = _sequence(batch.column("text").filter(pc.equal(langs, lang)))
-            if len(codes):
-                vocabulary = pa.StructArray.from_arrays([pa.array(codes.view(np.int64)), spelled], ["code", "word"])
+            words, fresh, spelled = _sequence(batch.column("text").filter(pc.equal(langs, lang)), seen)
+            if len(words):
+                seen = np.union1d(seen, fresh)
+                vocabulary = pa.StructArray.from_arrays([pa.array(fresh.view(np.int64)), spelled], ["code", "word"])
                 yield pa.RecordBatch.from_pydict({
                     "block": [block], "lang": pa.array([lang.as_py()]), "words": [words.tobytes()], "starts": [(words > 0).tobytes()],
-                    "n_words": [np.count_nonzero(words)], "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(codes)], pa.int32()), vocabulary)})
+                    "n_words": [np.count_nonzero(words)], "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(fresh)], pa.int32()), vocabulary)})
                 block += 1
 
 
