@@ -4,8 +4,8 @@ The occurrences of words are a relation, stored in the order of the text. Joined
 positions of a piece it gives the occurrences of phrases one word longer. These are counted by phrase, and only
 those of frequent phrases are stored for the next length, because a phrase is never more frequent than its parts.
 
-A row of the relation is a block of text in one language: its words as 64-bit hashes with a zero between pieces,
-and at which of them a frequent phrase starts. Counting sends each block's distinct phrases, not its occurrences.
+A row of the relation is a block of text in one language: its words, as places in a list of 64-bit hashes, with a
+zero between pieces, and at which of them a frequent phrase starts. Counting sends each block's distinct phrases, not its occurrences.
 """
 
 from __future__ import annotations
@@ -37,11 +37,19 @@ ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 GAP = ENDS.copy()
 GAP[[0x20, 0x09]] = True
 
-RELATION = "block long, lang string, words binary, starts binary"
+RELATION = "block long, lang string, hashes binary, places binary, starts binary"
+SEEN_BITS = 20
+
+
+def _row(block: int, lang: str, words: np.ndarray, starts: np.ndarray) -> dict[str, list]:
+    hashes, places = np.unique(words, return_inverse=True)
+    narrow = np.uint16 if len(hashes) <= 1 << 16 else np.uint32
+    return {"block": [block], "lang": pa.array([lang], pa.string()), "hashes": [hashes.tobytes()],
+            "places": [places.astype(narrow).tobytes()], "starts": [starts.tobytes()]}
 
 
 def _sequence(texts: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The texts' words as hashes with a zero between pieces; those not in ``seen``, and how they are spelled."""
+    """The texts' words as hashes with a zero between pieces; those not just ``seen``, and how they are spelled."""
     data, offsets = tb.text_buffer(texts)
     data = tb.LOWER[data]
     starts, ends, offsets = tb.word_spans(data, offsets, GAP)
@@ -52,22 +60,23 @@ def _sequence(texts: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray
     words = np.zeros(len(starts) + new.sum(), np.uint64)
     words[np.arange(len(starts)) + np.cumsum(new)] = codes
     distinct, first = np.unique(codes, return_index=True)
-    distinct, first = distinct[tb.member(distinct, seen) < 0], first[tb.member(distinct, seen) < 0]
+    place = distinct >> np.uint64(64 - SEEN_BITS)
+    fresh = seen[place] != distinct
+    seen[place] = distinct
+    distinct, first = distinct[fresh], first[fresh]
     spelled = [data[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     return words, distinct, pa.array(spelled, pa.binary()).cast(pa.string())
 
 
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, seen = TaskContext.get().partitionId() << 32, np.zeros(0, np.uint64)
+    block, seen = TaskContext.get().partitionId() << 32, np.zeros(1 << SEEN_BITS, np.uint64)
     for batch in tb.chunks(batches, most_bytes=BLOCK_BYTES):
         langs = pc.fill_null(batch.column("lang"), NO_LANGUAGE)
         for lang in pc.unique(langs):
             words, fresh, spelled = _sequence(batch.column("text").filter(pc.equal(langs, lang)), seen)
             if len(words):
-                seen = np.union1d(seen, fresh)
                 vocabulary = pa.StructArray.from_arrays([pa.array(fresh.view(np.int64)), spelled], ["code", "word"])
-                yield pa.RecordBatch.from_pydict({
-                    "block": [block], "lang": pa.array([lang.as_py()]), "words": [words.tobytes()], "starts": [(words > 0).tobytes()],
+                yield pa.RecordBatch.from_pydict(_row(block, lang.as_py(), words, words > 0) | {
                     "n_words": [np.count_nonzero(words)], "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(fresh)], pa.int32()), vocabulary)})
                 block += 1
 
@@ -76,8 +85,10 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, np.nd
     for batch in batches:
         for row in range(batch.num_rows):
             cell = {name: batch.column(name)[row] for name in batch.schema.names}
-            yield (cell["block"].as_py(), cell["lang"].as_py(), np.frombuffer(cell["words"].as_buffer(), np.uint64),
-                   np.frombuffer(cell["starts"].as_buffer(), bool), cell)
+            starts = np.frombuffer(cell["starts"].as_buffer(), bool)
+            narrow = np.uint16 if cell["places"].as_buffer().size == 2 * len(starts) else np.uint32
+            words = np.frombuffer(cell["hashes"].as_buffer(), np.uint64)[np.frombuffer(cell["places"].as_buffer(), narrow)]
+            yield cell["block"].as_py(), cell["lang"].as_py(), words, starts, cell
 
 
 def _joined(words: np.ndarray, starts: np.ndarray, lang: str, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +135,7 @@ def _kept(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         begins[at] = True
         left = inside.copy()
         left[1:] |= inside[:-1]  # what follows a run is emptied and divides it from the next one
-        yield pa.RecordBatch.from_pydict({"block": [block], "lang": pa.array([lang]), "words": [np.where(inside, words, np.uint64(0))[left].tobytes()],
-                                          "starts": [begins[left].tobytes()]})
+        yield pa.RecordBatch.from_pydict(_row(block, lang, np.where(inside, words, np.uint64(0))[left], begins[left]))
 
 
 def _spelled_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +187,7 @@ def collocations(documents: DataFrame, longest: int = LONGEST, support: int = SU
         _occurrences, RELATION + ", n_words long, vocabulary array<struct<code:long,word:string>>"), "words")
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
     n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    phrases = stored(frequent_phrases(relation.select("block", "lang", "words", "starts"), n_words, longest, support), "counts")
+    phrases = stored(frequent_phrases(relation.drop("n_words", "vocabulary"), n_words, longest, support), "counts")
 
     size = F.size("words")
     inner = F.explode(F.array(F.slice("words", F.lit(1), size - 1), F.slice("words", F.lit(2), size - 1)))
