@@ -5,13 +5,15 @@ positions of a piece it gives the occurrences of phrases one word longer. These
 those of frequent phrases are stored for the next length, because a phrase is never more frequent than its parts.
 
 A row of the relation is a block of text in one language: its words, as places in a list of 64-bit hashes, with a
-zero between pieces, and at which of them a frequent phrase starts. Counting sends each block's distinct phrases, not its occurrences.
+zero between pieces, and at which of them a frequent phrase starts. Counting sends the distinct phrases of a few
+neighbouring blocks, a shelf, not their occurrences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ GAP = ENDS.copy()
 GAP[[0x20, 0x09]] = True
 
 RELATION = "block long, lang string, hashes binary, places binary, starts binary"
+SHELF_BITS = 5
 SEEN_BITS = 20
 
 
@@ -81,14 +84,14 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block += 1
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, np.ndarray, np.ndarray, dict]]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
     for batch in batches:
         for row in range(batch.num_rows):
             cell = {name: batch.column(name)[row] for name in batch.schema.names}
             starts = np.frombuffer(cell["starts"].as_buffer(), bool)
             narrow = np.uint16 if cell["places"].as_buffer().size == 2 * len(starts) else np.uint32
             words = np.frombuffer(cell["hashes"].as_buffer(), np.uint64)[np.frombuffer(cell["places"].as_buffer(), narrow)]
-            yield cell["block"].as_py(), cell["lang"].as_py(), words, starts, cell
+            yield cell["block"].as_py(), cell["lang"].as_py(), words, starts
 
 
 def _joined(words: np.ndarray, starts: np.ndarray, lang: str, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,22 +100,25 @@ def _joined(words: np.ndarray, starts: np.ndarray, lang: str, length: int) -> tu
     return at, tb.Hashes(words).spans(at, at + length) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
 
 
-def _grouped(length: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct phrases and how often they occur there, cut by ranges of their hash."""
+def _cut(shelf: int, found: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """The distinct phrases of a shelf and how often they occur there, cut by ranges of their hash."""
+    phrases, counts = np.unique(np.concatenate(found), return_counts=True)
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
-    for block, lang, words, starts, _ in _blocks(batches):
-        phrases, counts = np.unique(_joined(words, starts, lang, length)[1], return_counts=True)
-        cuts = [0, *np.searchsorted(phrases, edges).tolist(), len(phrases)]
-        full = [i for i in range(buckets) if cuts[i] < cuts[i + 1]]
-        counts = counts.astype(np.uint32)
-        yield pa.RecordBatch.from_pydict({
-            "bucket": pa.array(full, pa.int64()), "block": pa.array([block] * len(full), pa.int64()),
-            "phrases": pa.array([phrases[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-            "counts": pa.array([counts[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
+    cuts, counts = [0, *np.searchsorted(phrases, edges).tolist(), len(phrases)], counts.astype(np.uint32)
+    full = [i for i in range(buckets) if cuts[i] < cuts[i + 1]]
+    return pa.RecordBatch.from_pydict({
+        "bucket": pa.array(full, pa.int64()), "shelf": pa.array([shelf] * len(full), pa.int64()),
+        "phrases": pa.array([phrases[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
+        "counts": pa.array([counts[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
+
+
+def _grouped(length: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shelf, blocks in groupby(_blocks(batches), lambda row: row[0] >> SHELF_BITS):
+        yield _cut(shelf, [_joined(words, starts, lang, length)[1] for _, lang, words, starts in blocks], buckets)
 
 
 def _frequent(support: int, bucket: pa.Table) -> pa.Table:
-    """The frequent phrases of one range of hashes, returned to each block that holds them."""
+    """The frequent phrases of one range of hashes, returned to each shelf that holds them."""
     parts = [np.frombuffer(cell.as_buffer(), np.uint64) for cell in bucket["phrases"]]
     counts = np.concatenate([np.frombuffer(cell.as_buffer(), np.uint32) for cell in bucket["counts"]])
     phrases = np.concatenate(parts)
@@ -122,25 +128,30 @@ def _frequent(support: int, bucket: pa.Table) -> pa.Table:
     often[order] = np.repeat(np.add.reduceat(counts[order].astype(np.int64), first) >= support, np.diff(np.append(first, len(order))))
     kept = np.split(often, np.cumsum([len(part) for part in parts])[:-1])
     found = [part[keep].tobytes() for part, keep in zip(parts, kept)]
-    return pa.table({"block": bucket["block"], "phrases": pa.array(found, pa.binary())}).filter(pa.array([len(x) > 0 for x in found]))
+    return pa.table({"shelf": bucket["shelf"], "phrases": pa.array(found, pa.binary())}).filter(pa.array([len(x) > 0 for x in found]))
 
 
-def _kept(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrences of frequent phrases; words outside them go."""
-    for block, lang, words, starts, cell in _blocks(batches):
+def _kept(length: int, blocks: pa.Table, frequent: pa.Table) -> pa.Table:
+    """The occurrences of frequent phrases on a shelf; words outside them go."""
+    rows = [pa.table(_row(0, "", np.zeros(0, np.uint64), np.zeros(0, bool))).slice(0, 0)]
+    if not frequent.num_rows:
+        return rows[0]
+    known = np.sort(np.concatenate([np.frombuffer(part.as_buffer(), np.uint64) for part in frequent["phrases"]]))
+    for block, lang, words, starts in _blocks(blocks.to_batches()):
         at, phrases = _joined(words, starts, lang, length)
-        frequent = np.sort(np.concatenate([np.frombuffer(part.as_buffer(), np.uint64) for part in cell["frequent"]]))
-        at = at[tb.member(phrases, frequent) >= 0]
+        at = at[tb.member(phrases, known) >= 0]
         inside, begins = tb.covered(len(words), at, at + length), np.zeros(len(words), bool)
         begins[at] = True
         left = inside.copy()
         left[1:] |= inside[:-1]  # what follows a run is emptied and divides it from the next one
-        yield pa.RecordBatch.from_pydict(_row(block, lang, np.where(inside, words, np.uint64(0))[left], begins[left]))
+        if len(at):
+            rows.append(pa.table(_row(block, lang, np.where(inside, words, np.uint64(0))[left], begins[left])))
+    return pa.concat_tables(rows)
 
 
 def _spelled_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's frequent phrases as lists of words, and how often they occur there."""
-    for _, lang, words, starts, _ in _blocks(batches):
+    for _, lang, words, starts in _blocks(batches):
         at = np.flatnonzero(starts)
         _, first, counts = np.unique(tb.Hashes(words).spans(at, at + length), return_index=True, return_counts=True)
         codes = words[at[first][:, None] + np.arange(length)].view(np.int64)
@@ -153,10 +164,11 @@ def frequent_phrases(relation: DataFrame, n_words: int, longest: int = LONGEST,
     buckets = n_words // PHRASES_PER_BUCKET + 1
     counted = []
     for length in range(1, longest + 1):
-        grouped = relation.mapInArrow(partial(_grouped, length, buckets), "bucket long, block long, phrases binary, counts binary")
-        frequent = grouped.groupBy("bucket").applyInArrow(lambda bucket: _frequent(support, bucket), "block long, phrases binary")
-        frequent = frequent.groupBy("block").agg(F.collect_list("phrases").alias("frequent"))
-        relation = stored(relation.join(frequent, "block").mapInArrow(partial(_kept, length), RELATION), f"phrases-{length}")
+        grouped = relation.mapInArrow(partial(_grouped, length, buckets), "bucket long, shelf long, phrases binary, counts binary")
+        frequent = grouped.groupBy("bucket").applyInArrow(lambda bucket: _frequent(support, bucket), "shelf long, phrases binary")
+        shelves = relation.withColumn("shelf", F.shiftright("block", SHELF_BITS)).groupBy("shelf").cogroup(frequent.groupBy("shelf"))
+        kept = shelves.applyInArrow(lambda blocks, frequent: _kept(length, blocks, frequent), RELATION)
+        relation = stored(kept, f"phrases-{length}", "zstd")
         counted.append(relation.mapInArrow(partial(_spelled_out, length), "lang string, words array<long>, f long")
                        .groupBy("lang", "words").agg(F.sum("f").alias("f")))
     return reduce(DataFrame.union, counted)
@@ -184,7 +196,7 @@ def collocations(documents: DataFrame, longest: int = LONGEST, support: int = SU
     one is left out. Null texts are empty, and a null lang counts as ``und``. Repeated documents count each time.
     """
     relation = stored(documents.select("lang", "text").mapInArrow(
-        _occurrences, RELATION + ", n_words long, vocabulary array<struct<code:long,word:string>>"), "words")
+        _occurrences, RELATION + ", n_words long, vocabulary array<struct<code:long,word:string>>"), "words", "zstd")
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
     n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     phrases = stored(frequent_phrases(relation.drop("n_words", "vocabulary"), n_words, longest, support), "counts")

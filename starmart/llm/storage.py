@@ -14,7 +14,7 @@ from starmart.session import shared_dir
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
+def stored(table: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``table``, written as Parquet below ``spark.checkpoint.dir`` and read back.
 
     It cuts the lineage: a lost executor costs only a re-read, and the shuffle files behind the table
@@ -25,7 +25,7 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        table.write.parquet(path)
+        table.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     atexit.register(_remove, spark, path)
