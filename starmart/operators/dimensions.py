@@ -31,9 +31,18 @@ def selling_price(amount: Column, quantity: Column) -> Column:
 
 
 def product_sums(facts: DataFrame) -> DataFrame:
-    """Amount and quantity sold per product_key; facts without a product are left out."""
+    """Amount and quantity sold per product_key, and how many facts had one; facts without a product are left out."""
     return facts.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
-        F.sum(cents("total_amount")).alias("amount"), F.sum("total_quantity").alias("quantity"))
+        F.sum(cents("total_amount")).alias("amount"), F.count("total_amount").alias("amounts"),
+        F.sum("total_quantity").alias("quantity"), F.count("total_quantity").alias("quantities"))
+
+
+def add_product_sums(sums: DataFrame) -> DataFrame:
+    """One row per product from several. Rows with negative values take facts back out, without a trace of them."""
+    added = sums.groupBy("product_key").agg(*[F.sum(c).alias(c) for c in ("amount", "amounts", "quantity", "quantities")])
+    return added.select(
+        "product_key", F.when(F.col("amounts") > 0, F.col("amount")).cast("decimal(28,2)").alias("amount"), "amounts",
+        F.when(F.col("quantities") > 0, F.col("quantity")).alias("quantity"), "quantities")
 
 
 def enrich_products(silver: DataFrame, sums: DataFrame) -> DataFrame:

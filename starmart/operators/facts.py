@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,17 +27,17 @@ def lookup_key(rows: DataFrame, keymap: DataFrame, dim: Dimension, null_safe: bo
 
 
 def build_facts(rows: DataFrame, keymaps: Mapping[Dimension, DataFrame], first_id: int = 0,
-                null_safe: bool = False) -> DataFrame:
+                null_safe: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """Fact rows for landed rows: new dense order_id, order_date, three keys, measures.
 
     ``rows`` should be a direct file scan: ids are numbered in scan order above ``first_id``.
-    The source order_id is dropped; repeated input rows stay separate facts.
+    The source order_id is dropped; repeated input rows stay separate facts. Columns in ``also`` are kept.
     """
     numbered = number_rows(rows.drop("order_id"), "order_id", base=first_id)
     out = numbered
     for dim, km in keymaps.items():
         out = lookup_key(out, km, dim, null_safe)
-    return out.withColumn("order_date", utc_date("order_datetime")).select(*FACT_COLUMNS)
+    return out.withColumn("order_date", utc_date("order_datetime")).select(*FACT_COLUMNS, *also)
 
 
 def write_fact_partitions(facts: DataFrame, path: str, batch: int = 0) -> None:

@@ -47,13 +47,12 @@ def _row_hash(cols: list[str], salt: str) -> F.Column:
     return F.xxhash64(F.lit(salt), *[F.xxhash64(F.lit(i), F.col(c)) for i, c in enumerate(cols)])
 
 
-def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_files(rows: DataFrame) -> DataFrame:
     """Files whose rows, as a multiset on the 16 bronze columns, repeat an earlier file's.
 
     A file's content is summarised by its row count and two independent 64-bit sums of row
     hashes (an order-independent multiset signature); files sharing it are one content.
     """
-    rows = read_transactions(spark, data_dir)
     sig = rows.groupBy("source_file").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("row_count"),
         F.sum(_row_hash(BRONZE_COLUMNS, "a").cast("decimal(38,0)")).alias("_h1"),
@@ -65,6 +64,11 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.where("_rn > 1").select("source_file", "landed_at", "original_file", "original_landed_at", "row_count")
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files that repeat an earlier one."""
+    return repeated_files(read_transactions(spark, data_dir))
+
+
 def late_arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: rows landing more than 48 hours after the order, and the worst delay."""
     rows = read_transactions(spark, data_dir)

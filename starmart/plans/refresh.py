@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import changes_since, high_water_mark
-from starmart.operators.dimensions import enrich_customers, enrich_products, product_sums
+from starmart.operators.dimensions import add_product_sums, enrich_customers, enrich_products, product_sums
 from starmart.operators.facts import build_facts
 from starmart.operators.keys import assign_keys
 from starmart.operators.upsert import upsert, upsert_audited
@@ -28,10 +28,12 @@ from starmart.streaming.ingest import drain_landing
 
 LAYERS = ("bronze", "silver", "gold")
 SCHEMAS = {f"{layer}/{name}": ddl for layer, name, ddl, _ in WAREHOUSE_TABLES}
-SCHEMAS["gold/product_sums"] = "product_key BIGINT, amount DECIMAL(28,2), quantity BIGINT"
+SCHEMAS["gold/product_sums"] = "product_key BIGINT, amount DECIMAL(28,2), amounts BIGINT, quantity BIGINT, quantities BIGINT"
 MERGED = {CUSTOMER: "silver/dim_customer_raw", PRODUCT: "silver/dim_products_raw", GEO: "gold/dim_geo"}
 CHANGES = ", _change_type STRING, _commit_version BIGINT, _commit_timestamp TIMESTAMP"
-RUNS = "last_order_id BIGINT, version STRING, run BIGINT"
+RUNS = "last_order_id BIGINT, versions MAP<STRING, STRING>, run BIGINT"
+#: Facts also know their landing file, which the table by that name does not show.
+STORED_FACTS = SCHEMAS["gold/fact_order"] + ", source_file STRING"
 
 
 # ---- runs and their folders ----------------------------------------------------------------
@@ -41,7 +43,7 @@ def _runs_path(root: str) -> str:
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The completed runs of a warehouse: number, last order id, and the folder name of its tables."""
+    """The completed runs of a warehouse: number, last order id, and which folder holds each table since then."""
     spark.createDataFrame([], RUNS).write.mode("ignore").partitionBy("run").parquet(_runs_path(root))
     return spark.read.schema(RUNS).parquet(_runs_path(root))
 
@@ -61,6 +63,7 @@ class Run:
     number: int
     previous: Row | None
     version: str
+    written: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def begin(cls, spark: SparkSession, root: str, number: int) -> Run:
@@ -73,11 +76,16 @@ class Run:
         """A table as the previous run left it; empty in the first run."""
         if self.previous is None:
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}/{self.previous.version}")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}/{self.previous.versions[table]}")
+
+    def facts(self) -> DataFrame:
+        """All facts, with the run that added them and their landing file."""
+        return self.spark.read.schema(STORED_FACTS).parquet(f"{self.root}/gold/fact_order")
 
     def write(self, rows: DataFrame, table: str) -> DataFrame:
         path = f"{self.root}/{table}/{self.version}"
         rows.write.parquet(path)
+        self.written[table] = self.version
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_part(self, rows: DataFrame, table: str, *days: str) -> None:
@@ -86,8 +94,9 @@ class Run:
          .option("partitionOverwriteMode", "dynamic").partitionBy(*days, "run_id").parquet(f"{self.root}/{table}"))
 
     def complete(self, last_order_id: int) -> None:
-        """Make this attempt's tables the current ones."""
-        (self.spark.createDataFrame([(last_order_id, self.version, self.number)], RUNS).coalesce(1).write.mode("overwrite")
+        """Make this attempt's tables the current ones; those that it did not write stay as they were."""
+        versions = (self.previous.versions if self.previous else {}) | self.written
+        (self.spark.createDataFrame([(last_order_id, versions, self.number)], RUNS).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(_runs_path(self.root)))
 
 
@@ -107,9 +116,8 @@ def merge_members(run: Run, dim: Dimension, batch: DataFrame, batch_ts: dt.datet
 def append_facts(run: Run, batch: DataFrame, members: dict[Dimension, DataFrame]) -> tuple[DataFrame, int]:
     """Add a batch's facts to their order days; returns them and the last order id given so far."""
     last = run.previous.last_order_id if run.previous else 0
-    run.write_part(build_facts(batch, members, first_id=last), "gold/fact_order", "order_date")
-    facts = run.spark.read.schema(SCHEMAS["gold/fact_order"]).parquet(f"{run.root}/gold/fact_order") \
-        .where(F.col("run_id") == run.number)
+    run.write_part(build_facts(batch, members, first_id=last, also=["source_file"]), "gold/fact_order", "order_date")
+    facts = run.facts().where(F.col("run_id") == run.number)
     return facts, facts.agg(F.max("order_id")).first()[0]
 
 
@@ -128,8 +136,7 @@ def refresh_customers(run: Run, as_of: dt.date) -> None:
 
 def refresh_products(run: Run, facts: DataFrame) -> None:
     """Apply the silver product changes to the gold table, priced from running sums instead of all facts."""
-    sums = run.before("gold/product_sums").unionByName(product_sums(facts)).groupBy("product_key").agg(
-        F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum("quantity").alias("quantity"))
+    sums = add_product_sums(run.before("gold/product_sums").unionByName(product_sums(facts)))
     gold = run.before("gold/dim_products")
     changed = enrich_products(_silver_changes(run, PRODUCT, gold), run.write(sums, "gold/product_sums"))
     run.write(upsert(gold, changed, "product_id", gold.columns), "gold/dim_products")
@@ -162,7 +169,7 @@ def refresh(spark: SparkSession, root: str, landing: str, run: int, as_of: dt.da
 def _place(root: str, table: str, part: str | None, latest: Row | None) -> str:
     """The folder with a table's current rows: one for all runs if it is partitioned, else that of the latest run."""
     folder = f"{root}/{table.replace('.', '/')}"
-    return folder if part else f"{folder}/{latest.version if latest else 'empty'}"
+    return folder if part else f"{folder}/{latest.versions[table.replace('.', '/')] if latest else 'empty'}"
 
 
 def _create_table(spark: SparkSession, table: str, ddl: str, part: str | None, location: str, latest: Row | None) -> None:
