@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import urllib.parse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,22 +74,36 @@ LANDING = "line_no INT, " + ", ".join(f"{n} {t.simpleString()}" for n, t in BRON
 QUARANTINE = "line_no INT, line STRING, reason STRING, file_name STRING"
 
 
+def _emptied(spark: SparkSession, path: str, schema: str, column: str, files: DataFrame, filled: DataFrame) -> list[str]:
+    """The folders with rows of converted files that have none any more."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(column).parquet(path)
+    old = spark.read.schema(schema).parquet(path).select(F.col(column).alias("file_name"), F.col("_metadata.file_path").alias("file"))
+    found = old.join(files, "file_name", "left_semi").join(filled, "file_name", "left_anti").select("file").distinct().collect()
+    return sorted({urllib.parse.unquote(r.file).rsplit("/", 1)[0] for r in found})
+
+
 def land_lines(lines: DataFrame, landing: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Convert CSV lines to typed landing Parquet, one partition per source file.
 
     Accepted lines go to ``landing`` partitioned by source_file and rejected ones to
     ``quarantine``; both replace only the partitions of the files converted, so converting the
-    same file again adds no rows.
+    same file again adds no rows, and a corrected file leaves nothing of its earlier version.
     """
+    spark = lines.sparkSession
     parsed = parse_lines(lines)
     accepted = parsed.where(F.col("reason").isNull()).select(
         F.col("file_name").alias("source_file"), "line_no", *BRONZE_COLUMNS)
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    files = lines.select("file_name").distinct()
+    emptied = [(folder, schema, column) for path, schema, column, kept in ((landing, LANDING, "source_file", F.col("reason").isNull()),
+                                                                           (quarantine, QUARANTINE, "file_name", F.col("reason").isNotNull()))
+               for folder in _emptied(spark, path, schema, column, files, parsed.where(kept).select("file_name").distinct())]
     (rejected.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(quarantine))
     (accepted.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(landing))
-    spark = lines.sparkSession
+    for folder, schema, column in emptied:  # an overwrite by partition leaves those that get no rows
+        spark.createDataFrame([], schema).drop(column).write.mode("overwrite").parquet(folder)
     return spark.read.schema(LANDING).parquet(landing), spark.read.schema(QUARANTINE).parquet(quarantine)
 
 

@@ -155,3 +155,18 @@ def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, tmp_path):
         spark.conf.set(setting, before)
     want = [(f"raw/{name}", i, line) for name, lines in texts.items() for i, line in enumerate(lines, start=1)]
     assert sorted((r.file_name, r.line_no, r.line) for r in rows) == want
+
+
+def test_corrected_file_leaves_nothing_of_its_earlier_version(spark, tmp_path):
+    """Made-up files: one loses its only bad line, one its only good line, one is not delivered again."""
+    good = "1,2024-4-3 7:5:9,abc-00001,lamp,Acme,Toys,1,2.5,1 Main St,Lyon,Rhone,France,Ann Lee,Single,Female,1990-12-31"
+    header = ",".join(BRONZE_COLUMNS)
+    versions = [
+        {"raw/a 1.csv": [header, good, "cut,short"], "raw/b=2.csv": [header, good], "raw/c.csv": [header, good, "cut"]},
+        {"raw/a 1.csv": [header, good], "raw/b=2.csv": [header, "cut,short"]}]
+    for files in versions:
+        rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+        landed, rejected = land_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"),
+                                      str(tmp_path / "landing"), str(tmp_path / "quarantine"))
+    assert sorted((r.source_file, r.line_no) for r in landed.collect()) == [("raw/a 1.csv", 2), ("raw/c.csv", 2)]
+    assert sorted((r.file_name, r.line_no) for r in rejected.collect()) == [("raw/b=2.csv", 2), ("raw/c.csv", 3)]

@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from starmart.plans import withdraw
+from starmart.plans import raw_files, withdraw
+from starmart.plans.ingest import land_lines
 from starmart.plans.quality import repeated_files
 from starmart.plans.refresh import refresh
 from starmart.plans.reports import DEMOGRAPHICS_VIEW, MONTHLY_SALES_VIEW, customer_demographics, monthly_sales
@@ -70,3 +71,26 @@ def test_a_repeated_file_is_taken_back_out(spark, tmp_path, monkeypatch):
     assert refresh(spark, root, landing, 5, AS_OF) == 2
     assert spark.table("gold.fact_order").agg(F.min("order_id")).first()[0] > len(facts)
     assert spark.table("gold.dim_products").where("product_cost IS NOT NULL").select(*PRODUCT.attributes[1:]).count() == 1
+
+
+def test_corrected_files_replace_what_was_loaded(spark, tmp_path):
+    """Made-up CSV files: one is corrected, one loses all its good lines, one stays."""
+    def line(order, amount, day=3):
+        return f"{order},2024-4-{day} 7:5:9,abc-00001,lamp,Acme,Toys,1,{amount},1 Main St,Lyon,Rhone,France,Ann Lee,Single,Female,1990-12-31"
+
+    def lines(files):
+        rows = [(name, i + 2, text) for name, texts in files.items() for i, text in enumerate(texts)]
+        return spark.createDataFrame(rows, "file_name string, line_no int, line string")
+
+    root = str(tmp_path)
+    loaded = {"raw/a.csv": [line(1, 10.0), line(2, 20.0, 4), "cut"], "raw/b.csv": [line(1, 40.0)], "raw/c.csv": [line(1, 80.0)]}
+    land_lines(lines(loaded), f"{root}/landing", f"{root}/quarantine")
+    refresh(spark, root, f"{root}/landing", 1, AS_OF)
+    corrected = lines({"raw/a.csv": [line(1, 11.0)], "raw/b.csv": ["cut"], "raw/c.csv": [line(1, 80.0)]})
+    found = raw_files.replace_files(spark, corrected, root, 2, AS_OF).orderBy("file_name")
+    assert [tuple(r) for r in found.collect()] == [("raw/a.csv", 2, 1, 1, 0, 30.0, 11.0), ("raw/b.csv", 1, 0, 0, 1, 40.0, None)]
+    amounts = sorted(r.total_amount for r in spark.table("gold.fact_order").collect())
+    assert amounts == [11.0, 80.0]
+    assert spark.table("gold.dim_products").first().product_cost == 45.5
+    assert raw_files.replace_files(spark, corrected, root, 4, AS_OF).count() == 0
+    assert sorted(r.total_amount for r in spark.table("gold.fact_order").collect()) == amounts
