@@ -24,6 +24,8 @@ from starmart.sources.tables import read_table
 
 MIN_IMPORTANCE = 0.2
 CONTENT_WEIGHT = 0.9
+#: Pages of a host whose longest texts are equal count as copies of one page.
+LONGEST_TEXTS = 3
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -39,10 +41,12 @@ SAME_LEVEL = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr",
               "dd": {"dt", "dd"}, "option": {"option"}}
 APART = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|side|aside"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|aside"
     r"|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|social|related"
     r"|recommended|comments?|replies|reply|disqus|widget|toolbar|pagination|contentinfo|complementary|navigation)(?:$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
+#: These hold the whole page or its article: their names describe it, and say nothing about what does not belong.
+WHOLE = ARTICLE | {"html", "body"}
 
 
 def blocks(html: str) -> list[tuple[str, str, bool, bool]]:
@@ -92,7 +96,8 @@ def blocks(html: str) -> list[tuple[str, str, bool, bool]]:
             open_tags.append((tag, path, apart, article))
             names = " ".join("".join(groups) for groups in NAMES.findall(rest)) if "=" in rest else ""
             path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-            apart = apart or tag in APART or bool(names and APART_NAMES.search(names)) or bool(rest and HIDDEN.search(rest))
+            named = bool(names and tag not in WHOLE and APART_NAMES.search(names))
+            apart = apart or named or (tag in APART and not (tag == "header" and article)) or bool(rest and HIDDEN.search(rest))
             article = article or tag in ARTICLE
     flush()
     return found
@@ -113,7 +118,8 @@ def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     page.setdefault(place, []).append(text)
                     parent, _, tag = place.rpartition("/")
                     children.setdefault(parent, []).append(tag)
-            whole = _hash("\0".join(f"{place}\0{text}" for place, texts in page.items() for text in texts))
+            longest = sorted({text for texts in page.values() for text in texts}, key=lambda text: (-len(text), text))
+            whole = _hash("\0".join(longest[:LONGEST_TEXTS]))
             for place, texts in page.items():
                 look = _hash(" ".join(children[place.rpartition("/")[0]]))
                 for text in set(texts):
@@ -131,8 +137,8 @@ def node_importance(pages: DataFrame) -> DataFrame:
     """(host, place, importance from 0 to 1) of the merged tree's text nodes, from (host, html).
 
     Content: a text on k of the node's m pages has the entropy log k / log (m + 1) over them; importance is
-    what the texts' mean entropy leaves. Pages of a host with the same texts at the same places count once,
-    so copies of an article do not make it look like boilerplate. Presentation: the entropy of the parent's looks over the pages.
+    what the texts' mean entropy leaves. Pages of a host with the same longest texts count once, so copies
+    of an article, edited or not, do not make it look like boilerplate. Presentation: the entropy of the parent's looks over the pages.
     The one page added to m stands for pages not seen: what repeats on all of a few pages matters
     little, and less with every page more.
     """
@@ -157,7 +163,8 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html, poor in zip(batch.column("html").to_pylist(), batch.column("poor").to_pylist()):
             left = [b for b in blocks(html or "") if not b[2] and b[0] not in (poor or ())]
             inside = [b for b in left if b[3]]
-            texts.append(" ".join(b[1] for b in inside or left))
+            marked = 2 * sum(len(b[1]) for b in inside) >= sum(len(b[1]) for b in left)
+            texts.append(" ".join(b[1] for b in (inside if marked else left)))
         yield pa.RecordBatch.from_pydict({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
 
@@ -165,7 +172,8 @@ def main_texts(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Data
     """page_id, url and the main text of every page of (page_id, url, html).
 
     A page without a host forms a site with the others of that kind; null or empty html gives an
-    empty text. Where a page marks an article, only text inside it is returned.
+    empty text. Where a page marks an article that holds half of its text or more, only text
+    inside it is returned; a smaller one is a teaser beside the main text.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))

@@ -43,3 +43,24 @@ def test_small_sites_lose_their_repeated_texts(spark):
     sites = table.selectExpr("split(url, '/')[2] AS host", "html")
     found = html.node_importance(sites).where("place LIKE '%x7%'").orderBy("host").collect()
     assert 0.2 > found[0].importance > found[1].importance > found[2].importance > 0
+
+
+def test_ordinary_pages_keep_their_text(spark):
+    """Made-up pages with telling names in harmless places, a teaser beside the text, and a title in a header."""
+    story = "A long story about boats and rivers. " * 3
+    cases = [
+        (f'<html class="no-sidebar"><body class="single-post right-sidebar"><p>{story}</p></body>', story),
+        (f'<body><div><p>{story}</p></div><article class="teaser"><p>Next: cars</p></article></body>', f"{story}Next: cars"),
+        (f'<body><article><div class="side-by-side"><p>{story}</p></div></article></body>', story),
+        (f'<body><header>Site</header><article><header><h1>Boats</h1></header><p>{story}</p></article></body>', f"Boats {story}")]
+    found = html.main_texts(pages(spark, [(f"site{i}.org", page) for i, (page, _) in enumerate(cases)])).orderBy("page_id").collect()
+    assert [r.text for r in found] == [text.strip() for _, text in cases]
+
+
+def test_edited_copies_of_an_article_are_no_boilerplate(spark):
+    shared = "".join(f"<p>Paragraph {i} of the report that everyone prints.</p>" for i in range(14))
+    rows = [("wire.org", f"<body><div>{shared}<p>Edition {i}</p></div></body>") for i in range(11)]
+    rows.append(("wire.org", "<body><div><p>Our own story, found nowhere else.</p></div></body>"))
+    found = [r.text for r in html.main_texts(pages(spark, rows)).orderBy("page_id").collect()]
+    assert found[11] == "Our own story, found nowhere else."
+    assert all(text.startswith("Paragraph 0") and text.endswith(f"Edition {i}") for i, text in enumerate(found[:11]))
