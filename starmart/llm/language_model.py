@@ -1,10 +1,11 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-A word's probability is factored: its class given the words before, times the word within its class. The
-class follows from the spelling (short words by themselves, others by their ending). Its softmax has
-hashed features for the last word, the word before that (a skip), and both together; it is trained
-by gradient steps on every partition of the corpus, whose weights are then averaged. Words within
-a class follow their counts in the corpus.
+A word's probability is factored along a tree of classes: three choices of one branch in 16, each given the
+words before, then the word among those of its class by its count in the corpus. The first two choices
+follow from the spelling (short words by themselves, others by their ending), the third from the whole
+word, so that frequent words hardly share a class. Each choice is a softmax with hashed features for
+the last word, the word before that (a skip), and both together; it is trained by gradient steps on
+every partition of the corpus, whose weights are then averaged.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import textbytes as tb
@@ -23,10 +24,13 @@ from starmart.llm.language import held_out
 from starmart.llm.storage import stored
 from starmart.sources.tables import read_table
 
-CLASSES = 128
-FEATURE_BITS = 14
+BRANCHES = 16
+LEVELS = 3
+CLASSES = BRANCHES ** LEVELS
+MAX_FEATURE_BITS = 20  # 64 MB of weights in each task
 BATCH = 4096
 RATE = 0.3
+SCORE_LIMIT = 60
 FREQUENT_WORDS = 100_000
 SAMPLE_TEXTS = 5_000
 END = np.uint64(0x656E64)
@@ -41,24 +45,48 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word = spans.spans(starts, ends)
     short = ends - starts <= 4
     ending = spans.spans(np.where(short, starts, ends - 3), ends)
-    kind = (ending % np.uint64(CLASSES // 2 - 1)).astype(np.int64) + np.where(short, 0, CLASSES // 2 - 1)
+    kind = (ending % np.uint64(CLASSES // BRANCHES - 1)).astype(np.int64) * BRANCHES + (word >> np.uint64(60)).astype(np.int64)
     return (np.insert(word, word_offsets[1:], END), np.insert(kind, word_offsets[1:], CLASSES - 1),
             word_offsets + np.arange(len(word_offsets)))
 
 
-def features(word: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Three feature numbers for each token, from the two tokens before it in the same text."""
+def feature_bits(train_tokens: int) -> int:
+    """Bits of a feature number: rows of weights grow with the square root of the corpus, up to MAX_FEATURE_BITS."""
+    return int(np.clip(np.ceil(np.log2(16 * np.sqrt(train_tokens + 1))), 12, MAX_FEATURE_BITS))
+
+
+def contexts(word: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hashes of the three contexts of each token, from the two tokens before it in the same text."""
     place = np.arange(len(word)) - np.repeat(offsets[:-1], np.diff(offsets))
     last = np.where(place >= 1, np.roll(word, 1), END)
     skip = np.where(place >= 2, np.roll(word, 2), END)
-    found = [last, skip * np.uint64(3), tb.mixed(last + tb.mixed(skip))]
-    return np.stack([tb.mixed(f) >> np.uint64(64 - FEATURE_BITS) for f in found], axis=1).astype(np.int64)
+    return np.stack([last, skip * np.uint64(3), tb.mixed(last + tb.mixed(skip))], axis=1)
+
+
+def choices(context: np.ndarray, kind: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices that lead to each token's class, level by level: node of the tree, branch taken, feature numbers."""
+    above = [kind // BRANCHES ** (LEVELS - level) for level in range(LEVELS)]
+    node = np.concatenate([(BRANCHES ** level - 1) // (BRANCHES - 1) + up for level, up in enumerate(above)])
+    branch = np.concatenate([kind // BRANCHES ** (LEVELS - 1 - level) % BRANCHES for level in range(LEVELS)])
+    salt = tb.mixed(np.arange(1, node.max(initial=0) + 2, dtype=np.uint64))[node]
+    feature = tb.mixed(np.tile(context, (LEVELS, 1)) ^ salt[:, None]) >> np.uint64(64 - bits)
+    return node, branch, feature.astype(np.int64)
+
 
+def node_biases(class_tokens: np.ndarray) -> np.ndarray:
+    """For each node of the tree the log share of each branch in the training tokens."""
+    levels = [class_tokens.reshape(BRANCHES ** (level + 1), -1).sum(1).reshape(-1, BRANCHES) for level in range(LEVELS)]
+    counts = np.concatenate(levels) + 1.0
+    return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
-def _log_softmax(weights: np.ndarray, bias: np.ndarray, feature: np.ndarray) -> np.ndarray:
-    scores = weights[feature[:, 0]] + weights[feature[:, 1]] + weights[feature[:, 2]] + bias
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+
+def _scores(weights: np.ndarray, bias: np.ndarray, node: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of the branches' scores, and their sums. Scores stay within SCORE_LIMIT, so nothing overflows."""
+    scores = bias.take(node, axis=0)
+    for column in feature.T:
+        scores += weights.take(column, axis=0)
+    np.exp(np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
+    return scores, scores @ np.ones(BRANCHES, np.float32)
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,74 +126,93 @@ def _rare_words(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
         rare = tb.member(word, frequent.value) < 0
         row = tb.rows_of(offsets)[rare]
         held = batch.column("held_out").to_numpy(zero_copy_only=False)[row]
-        yield pa.RecordBatch.from_pydict({"word": word[rare].view(np.int64), "doc_id": batch.column("doc_id").to_numpy()[row],
+        yield pa.RecordBatch.from_pydict({"word": word[rare].view(np.int64), "text_key": batch.column("text_key").to_numpy()[row],
                                           "kind": np.where(held, -1, kind[rare]).astype(np.int16)})
 
 
 def _rare_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document the sums over its rare words; for each class its number of trained rare words."""
-    for word, doc, kind in tb.whole_groups(batches):
+    """For each text the sums over its rare words; for each class its number of distinct trained rare words."""
+    distinct = np.zeros(CLASSES, np.int64)
+    for word, text, kind in tb.whole_groups(batches):
         first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
         count = np.add.reduceat((kind >= 0).astype(np.int64), first)
-        distinct = np.bincount(np.maximum.reduceat(kind, first)[count > 0], minlength=CLASSES)
+        distinct += np.bincount(np.maximum.reduceat(kind, first)[count > 0], minlength=CLASSES)
         count = np.repeat(count, np.diff(np.append(first, len(word))))
-        ids, row = np.unique(doc, return_inverse=True)
+        keys, row = np.unique(text, return_inverse=True)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": np.concatenate([ids, np.arange(CLASSES)]), "is_class": np.repeat([False, True], [len(ids), CLASSES]),
-            "n": np.concatenate([np.bincount(row, weights=count > 0).astype(np.int64), distinct]),
-            "logs": np.concatenate([np.bincount(row, weights=np.log10(count + 1)), np.zeros(CLASSES)])})
+            "key": keys, "is_class": np.zeros(len(keys), bool),
+            "n": np.bincount(row, weights=count > 0).astype(np.int64), "logs": np.bincount(row, weights=np.log10(count + 1))})
+    used = np.flatnonzero(distinct)
+    yield pa.RecordBatch.from_pydict({"key": used, "is_class": np.ones(len(used), bool), "n": distinct[used], "logs": np.zeros(len(used))})
 
 
-def _train(bias: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(bias: np.ndarray, bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adaptive gradient steps over every token of this partition's texts; each row of weights with its number of uses."""
-    weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
+    weights = np.zeros((1 << bits, BRANCHES), np.float32)
     squares, uses = np.full(len(weights), 1e-6, np.float32), np.zeros(len(weights), np.int64)
     for batch in tb.chunks(batches):
         word, kind, offsets = tokens(batch.column("text"))
-        feature = features(word, offsets)
+        context = contexts(word, offsets)
         for begin in range(0, len(word), BATCH):
-            at = np.arange(begin, min(begin + BATCH, len(word)))
-            error = np.exp(_log_softmax(weights, bias, feature[at]))
-            error[np.arange(len(at)), kind[at]] -= 1
-            flat = feature[at].ravel()
-            order = np.argsort(flat, kind="stable")
-            rows, first, n = np.unique(flat[order], return_index=True, return_counts=True)
-            gradient = np.add.reduceat(error[order // 3], first, axis=0)
-            squares[rows] += (gradient ** 2).sum(1)
+            node, branch, feature = choices(context[begin:begin + BATCH], kind[begin:begin + BATCH], bits)
+            error, total = _scores(weights, bias, node, feature)
+            error /= total[:, None]
+            error[np.arange(len(branch)), branch] -= 1
+            rows, at, n = np.unique(feature, return_inverse=True, return_counts=True)
+            gradient = np.zeros((len(rows), BRANCHES), np.float32)
+            for column in at.reshape(feature.shape).T:
+                np.add.at(gradient.ravel(), (column[:, None] * BRANCHES + np.arange(BRANCHES)).ravel(), error.ravel())
+            squares[rows] += np.einsum("ij,ij->i", gradient, gradient)
             uses[rows] += n
-            weights[rows] -= RATE * gradient / np.sqrt(squares[rows])[:, None] * np.sqrt(CLASSES / 8, dtype=np.float32)
-    used = np.flatnonzero(uses)
-    yield pa.RecordBatch.from_pydict({"feature": used, "uses": uses[used],
-                                      "weights": pa.array([row.tobytes() for row in weights[used].astype(np.float16)], pa.binary())})
+            gradient *= (RATE * np.sqrt(BRANCHES / 8 / squares[rows], dtype=np.float32))[:, None]
+            weights[rows] -= gradient
+    used = np.flatnonzero(uses).astype(np.int32)
+    yield pa.RecordBatch.from_pydict({"feature": used, "uses": uses[used], "weights": _packed(weights[used].astype(np.float16))})
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    """One binary value for each row of numbers."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.itemsize * BRANCHES)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    return tb.text_buffer(column)[0].view(kind).reshape(-1, BRANCHES)
 
 
-def _mean_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of weights times uses for the features of this partition."""
-    total: dict[int, np.ndarray] = {}
+def _mean_weights(bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Means of the partitions' weights, by number of uses, for the features of this partition."""
+    total, uses = np.zeros((1 << bits, BRANCHES), np.float32), np.zeros(1 << bits, np.int64)
     for batch in batches:
-        for feature, uses, weights in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            part = np.append(np.frombuffer(weights, np.float16).astype(np.float64) * uses, uses)
-            total[feature] = total[feature] + part if feature in total else part
-    if total:
-        yield pa.RecordBatch.from_pydict({"feature": list(total), "weights": pa.array(
-            [(row[:-1] / row[-1]).astype(np.float32).tobytes() for row in total.values()], pa.binary())})
+        feature, used = (batch.column(name).to_numpy() for name in ("feature", "uses"))
+        order = np.argsort(feature)
+        rows, first = np.unique(feature[order], return_index=True)
+        weights = _unpacked(batch.column("weights"), np.float16) * used[:, None].astype(np.float32)
+        if len(rows):
+            total[rows] += np.add.reduceat(weights[order], first, axis=0)
+            uses[rows] += np.add.reduceat(used[order], first)
+    seen = np.flatnonzero(uses).astype(np.int32)
+    yield pa.RecordBatch.from_pydict({"feature": seen, "weights": _packed((total[seen] / uses[seen, None]).astype(np.float16))})
 
 
 def _score(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = model.value
+    bits, weights = int(known["weights"].shape[0]).bit_length() - 1, known["weights"].astype(np.float32)
     for batch in tb.chunks(batches):
         word, kind, offsets = tokens(batch.column("text"))
         at = tb.member(word, known["frequent"])
         count = np.where(at >= 0, known["counts"][at], 0)
-        feature, classes = features(word, offsets), np.zeros(len(word))
+        context, classes = contexts(word, offsets), np.zeros(len(word))
         for begin in range(0, len(word), BATCH):
             part = slice(begin, begin + BATCH)
-            scores = _log_softmax(known["weights"], known["bias"], feature[part])
-            classes[part] = scores[np.arange(len(scores)), kind[part]]
-        total = lambda values: np.add.reduceat(values, offsets[:-1])
+            node, branch, feature = choices(context[part], kind[part], bits)
+            scores, total = _scores(weights, known["bias"], node, feature)
+            classes[part] = np.log(scores[np.arange(len(branch)), branch] / total).reshape(LEVELS, -1).sum(0, dtype=np.float64)
+        sums = lambda values: np.add.reduceat(values, offsets[:-1])
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "n_tokens": np.diff(offsets), "n_known": total((count > 0).astype(np.int64)),
-            "logs": total(np.log10(count + 1)), "model": total(classes / np.log(10) - known["class_logs"][kind])})
+            "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "n_tokens": np.diff(offsets),
+            "n_known": sums((count > 0).astype(np.int64)), "logs": sums(np.log10(count + 1)),
+            "model": sums(classes / np.log(10) - known["class_logs"][kind])})
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -173,11 +220,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score
     (log10 probability under add-one word counts) and score (under the model). A null or empty text is
-    its end alone. Frequent words are counted against a broadcast list of at most FREQUENT_WORDS;
-    all others are shuffled by word, so a common word gathers in no task.
+    its end alone. Rows that share an id or a text are scored each by itself. Frequent words are counted
+    against a broadcast list of at most FREQUENT_WORDS; all others are shuffled by word, so a common
+    word gathers in no task.
     """
     context = documents.sparkSession.sparkContext
-    documents = documents.select("doc_id", "text", "held_out")
+    documents = documents.select("doc_id", "text", "held_out", F.xxhash64("doc_id", "text").alias("text_key"))
     training = documents.where("NOT held_out")
     frequent, frequent_kinds = frequent_words(training)
     shared = context.broadcast(frequent)
@@ -186,30 +234,31 @@ def score_texts(documents: DataFrame) -> DataFrame:
     counts, class_tokens = np.zeros(len(frequent), np.int64), np.zeros(CLASSES, np.int64)
     counts[key[key >= 0]], class_tokens[-1 - key[key < 0]] = n[key >= 0], n[key < 0]
 
-    rare = documents.mapInArrow(partial(_rare_words, shared), "word long, doc_id long, kind short")
-    rare = stored(rare.repartition("word").sortWithinPartitions("word").mapInArrow(_rare_sums, "doc_id long, is_class boolean, n long, logs double"), "rare-words")
+    rare = documents.mapInArrow(partial(_rare_words, shared), "word long, text_key long, kind short")
+    rare = stored(rare.repartition("word").sortWithinPartitions("word").mapInArrow(_rare_sums, "key long, is_class boolean, n long, logs double"), "rare-words")
     distinct = int((counts > 0).sum() + (rare.where("is_class").agg(F.sum("n")).first()[0] or 0))
     train_tokens = int(class_tokens.sum())
 
-    bias = np.log((class_tokens + 1) / (train_tokens + CLASSES)).astype(np.float32)
-    trained = training.mapInArrow(partial(_train, bias), "feature long, uses long, weights binary")
-    means = trained.repartition("feature").mapInArrow(_mean_weights, "feature long, weights binary").toPandas()
-    weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
-    if len(means):
-        weights[means["feature"]] = np.frombuffer(b"".join(means["weights"]), np.float32).reshape(len(means), -1)
+    bias, bits = node_biases(class_tokens), feature_bits(train_tokens)
+    trained = training.mapInArrow(partial(_train, bias, bits), "feature int, uses long, weights binary")
+    means = trained.repartition("feature").mapInArrow(partial(_mean_weights, bits), "feature int, weights binary").toArrow().combine_chunks()
+    weights = np.zeros((1 << bits, BRANCHES), np.float16)
+    for part in means.to_batches():
+        weights[part.column("feature").to_numpy()] = _unpacked(part.column("weights"), np.float16)
 
-    by_class = rare.where("is_class").groupBy("doc_id").agg(F.sum("n").alias("n")).toPandas()
+    by_class = rare.where("is_class").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     class_words = np.zeros(CLASSES, np.int64)
-    class_words[by_class["doc_id"].to_numpy(np.int64)] = by_class["n"].to_numpy(np.int64)
+    class_words[by_class["key"].to_numpy(np.int64)] = by_class["n"].to_numpy(np.int64)
     class_words += np.bincount(frequent_kinds[counts > 0], minlength=CLASSES)
     class_logs = np.log10(class_tokens + class_words + 1)
     model = context.broadcast({"frequent": frequent, "counts": counts, "weights": weights, "bias": bias, "class_logs": class_logs})
-    scored = documents.mapInArrow(partial(_score, model), "doc_id long, n_tokens long, n_known long, logs double, model double")
-    sums = rare.where("NOT is_class").groupBy("doc_id").agg(F.sum("n").alias("rare_known"), F.sum("logs").alias("rare_logs"))
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.join(sums, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
+    scored = documents.mapInArrow(partial(_score, model), "doc_id long, text_key long, n_tokens long, n_known long, logs double, model double")
+    scored = scored.withColumn("copies", F.count("*").over(Window.partitionBy("text_key")))
+    sums = rare.where("NOT is_class").groupBy(F.col("key").alias("text_key")).agg(F.sum("n").alias("rare_known"), F.sum("logs").alias("rare_logs"))
+    rare_known = F.coalesce((F.col("rare_known") / F.col("copies")).cast("long"), F.lit(0))
+    logs = F.col("logs") + F.coalesce(F.col("rare_logs") / F.col("copies"), F.lit(0.0))
+    return scored.join(sums, "text_key", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + rare_known).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(train_tokens + distinct + 1))).alias("base_score"), (logs + F.col("model")).alias("score"))
 
 

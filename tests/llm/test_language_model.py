@@ -30,8 +30,29 @@ def test_base_score_equals_brute_force_and_model_predicts_better(spark, monkeypa
 
 def test_every_token_is_trained_on():
     batch = pa.RecordBatch.from_pydict({"text": [t or "" for t in texts(6, 20)]})
-    trained, = language_model._train(np.zeros(language_model.CLASSES, np.float32), [batch])
-    assert sum(trained.column("uses").to_pylist()) == 3 * len(language_model.tokens(batch.column("text"))[0])
+    bias = language_model.node_biases(np.ones(language_model.CLASSES))
+    trained, = language_model._train(bias, 12, [batch])
+    assert sum(trained.column("uses").to_pylist()) == 3 * language_model.LEVELS * len(language_model.tokens(batch.column("text"))[0])
+
+
+def test_probabilities_of_all_classes_add_up_to_one():
+    random, classes = np.random.default_rng(3), np.arange(language_model.CLASSES)
+    weights = random.normal(size=(1 << 12, language_model.BRANCHES)).astype(np.float32)
+    bias = language_model.node_biases(random.integers(0, 9, len(classes)))
+    context = np.tile(random.integers(0, 2**63, 3, dtype=np.uint64), (len(classes), 1))
+    node, branch, feature = language_model.choices(context, classes, 12)
+    scores, total = language_model._scores(weights, bias, node, feature)
+    chosen = scores[np.arange(len(branch)), branch] / total
+    assert math.isclose(chosen.reshape(language_model.LEVELS, -1).prod(0).sum(), 1, rel_tol=1e-4)
+
+
+def test_rows_that_share_id_and_text_score_as_one_alone(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 1)
+    table = spark.createDataFrame([(1, "a b c a", False), (2, "b c d", True), (2, "b c d", True), (2, "c", True)],
+                                  "doc_id long, text string, held_out boolean")
+    rows = sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9)) for r in language_model.score_texts(table).collect())
+    base = lambda *counts: round(sum(math.log10((c + 1) / (5 + 4 + 1)) for c in counts), 9)
+    assert rows == [(1, 5, 5, base(2, 1, 1, 2, 1)), (2, 2, 2, base(1, 1)), (2, 4, 3, base(1, 1, 0, 1)), (2, 4, 3, base(1, 1, 0, 1))]
 
 
 def test_no_training_texts(spark):
