@@ -86,7 +86,7 @@ def _scores(weights: np.ndarray, bias: np.ndarray, node: np.ndarray, feature: np
     for column in feature.T:
         scores += weights.take(column, axis=0)
     np.exp(np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
-    return scores, scores @ np.ones(BRANCHES, np.float32)
+    return scores, np.einsum("ij->i", scores)
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
