@@ -9,14 +9,14 @@ scored by products of presence matrices with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starmart.llm import textbytes as tb
 from starmart.sources.tables import read_table
@@ -24,6 +24,9 @@ from starmart.sources.tables import read_table
 GRAM_BITS = 15
 SAMPLE_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 100
+MAX_LANGUAGES = 1000
+MAX_SAMPLE = 4000
+MAX_LANDMARKS = 1000
 RIDGE = 0.1
 UNKNOWN = "und"
 
@@ -62,13 +65,20 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     """Languages and their scoring matrix, from rows of (doc_id, text, lang) with a language.
 
     The fit uses a seeded sample of about ``per_language`` texts of each language, and
-    ``landmarks`` of them as landmarks; what reaches the driver is a 4 KB row for each.
+    ``landmarks`` of them as landmarks; what reaches the driver is a 4 KB row for each. With many
+    languages each has fewer, so that about MAX_SAMPLE texts and MAX_LANDMARKS landmarks are used in
+    all. The MAX_LANGUAGES most frequent languages are learned.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).toPandas()
+    if counts.empty:
+        return [], np.zeros((1 << GRAM_BITS, 0), np.float32)
+    per_language, landmarks = (max(1, min(n, most // len(counts))) for n, most in ((per_language, MAX_SAMPLE), (landmarks, MAX_LANDMARKS)))
+    shares = labelled.sparkSession.createDataFrame([(lang, per_language / n) for lang, n in zip(counts["lang"], counts["count"].tolist())],
+                                                   "lang string, share double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(share, "lang").where(draw < F.col("share")).select("doc_id", "text", "lang")
-    rows = sample.mapInArrow(_presence_rows, "doc_id long, lang string, grams binary").toPandas().sort_values("doc_id")
+    sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("doc_id", "text", "lang")
+    rows = sample.mapInArrow(_presence_rows, "doc_id long, lang string, grams binary").toPandas().sort_values(["doc_id", "grams"])
     languages = sorted(rows["lang"].unique())
     if not languages:
         return [], np.zeros((1 << GRAM_BITS, 0), np.float32)
@@ -84,23 +94,46 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     return languages, (marks.T @ (whiten @ weights)).astype(np.float32)
 
 
-def _predict(languages: list[str], matrix: np.ndarray, keep: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _best(languages: list[str], matrix: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text whether it has a letter, the number of its language (the last is unknown), and the score."""
+    data, offsets = tb.text_buffer(texts)
+    letters = _has_letter(data, offsets)
+    best, score = np.full(len(letters), len(languages)), np.zeros(len(letters))
+    if languages and letters.any():
+        grams = presence(data, offsets)[letters]
+        scores = grams @ matrix / np.sqrt(grams.sum(1, keepdims=True))
+        best[letters], score[letters] = scores.argmax(1), np.clip(scores.max(1), 0, 1)
+    return letters, best, score
+
+
+def _predict(languages: list[str], matrix: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = np.array([*languages, UNKNOWN], object)
     for batch in tb.chunks(batches, most_rows=256):
-        data, offsets = tb.text_buffer(batch.column("text"))
-        known = _has_letter(data, offsets) & bool(languages)
-        best, score = np.full(len(known), len(languages)), np.zeros(len(known))
-        if known.any():
-            grams = presence(data, offsets)[known]
-            scores = grams @ matrix / np.sqrt(grams.sum(1, keepdims=True))
-            best[known], score[known] = scores.argmax(1), np.clip(scores.max(1), 0, 1)
-        yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in keep} | {"lang_pred": pa.array(names[best], pa.string()), "score": score})
-
-
-def predict(documents: DataFrame, languages: list[str], matrix: np.ndarray, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, lang_pred and score (0 to 1) of every text; ``und`` with score 0 where no letter is."""
-    schema = StructType([*documents.select(*keep).schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(partial(_predict, languages, matrix, list(keep)), schema)
+        _, best, score = _best(languages, matrix, batch.column("text"))
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": score})
+
+
+def predict(documents: DataFrame, languages: list[str], matrix: np.ndarray) -> DataFrame:
+    """doc_id, lang_pred and score (0 to 1) of every text; ``und`` with score 0 where no letter is."""
+    return documents.select("doc_id", "text").mapInArrow(partial(_predict, languages, matrix), "doc_id long, lang_pred string, score double")
+
+
+def _fill(languages: list[str], matrix: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = np.array([*languages, None], object)
+    for batch in tb.chunks(batches, most_rows=256):
+        letters, best, _ = _best(languages, matrix, batch.column("text"))
+        lang = pc.coalesce(batch.column("lang").cast(pa.string()), pa.array(names[best], pa.string()))
+        yield batch.set_column(batch.schema.get_field_index("lang"), "lang", lang).filter(pa.array(letters))
+
+
+def with_language(documents: DataFrame) -> DataFrame:
+    """The documents that hold a letter, with a missing ``lang`` predicted from those that have one.
+
+    All columns stay as they are, whatever their names; equal rows and rows without an id stay too.
+    Where no document has a language, ``lang`` stays null.
+    """
+    model = fit(documents.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text", "lang"))
+    return documents.mapInArrow(partial(_fill, *model), documents.schema)
 
 
 def held_out(share: int) -> F.Column:

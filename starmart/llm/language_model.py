@@ -3,9 +3,9 @@
 A word's probability is factored along a tree of classes: three choices of one branch in 16, each given the
 words before, then the word among those of its class by its count in the corpus. The first two choices
 follow from the spelling (short words by themselves, others by their ending), the third from the whole
-word, so that frequent words hardly share a class. Each choice is a softmax with hashed features for
-the last word, the word before that (a skip), and both together; it is trained by gradient steps on
-every partition of the corpus, whose weights are then averaged.
+word, so that frequent words hardly share a class. A choice among 16 is made by four choices between two
+halves, each a softmax with hashed features for the last word, the word before that (a skip), and both
+together. They are trained by gradient steps on every partition of the corpus, whose weights are then averaged.
 """
 
 from __future__ import annotations
@@ -24,13 +24,17 @@ from starmart.llm.language import held_out
 from starmart.llm.storage import stored
 from starmart.sources.tables import read_table
 
-BRANCHES = 16
+HALVINGS = 4
+BRANCHES = 1 << HALVINGS
 LEVELS = 3
 CLASSES = BRANCHES ** LEVELS
 MAX_FEATURE_BITS = 20  # 64 MB of weights in each task
 BATCH = 4096
-RATE = 0.3
+RATE = 0.25
 SCORE_LIMIT = 60
+# For each branch the four halvings that lead to it: their places in a row of weights, and the half taken (-1 or 1).
+PLACES = BRANCHES + np.arange(BRANCHES) >> HALVINGS - np.arange(HALVINGS)[:, None]
+HALVES = ((BRANCHES + np.arange(BRANCHES) >> HALVINGS - 1 - np.arange(HALVINGS)[:, None]) % 2 * 2 - 1).astype(np.float32)
 FREQUENT_WORDS = 100_000
 SAMPLE_TEXTS = 5_000
 END = np.uint64(0x656E64)
@@ -52,7 +56,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def feature_bits(train_tokens: int) -> int:
     """Bits of a feature number: rows of weights grow with the square root of the corpus, up to MAX_FEATURE_BITS."""
-    return int(np.clip(np.ceil(np.log2(16 * np.sqrt(train_tokens + 1))), 12, MAX_FEATURE_BITS))
+    return int(np.clip(np.ceil(np.log2(32 * np.sqrt(train_tokens + 1))), 12, MAX_FEATURE_BITS))
 
 
 def contexts(word: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -74,19 +78,28 @@ def choices(context: np.ndarray, kind: np.ndarray, bits: int) -> tuple[np.ndarra
 
 
 def node_biases(class_tokens: np.ndarray) -> np.ndarray:
-    """For each node of the tree the log share of each branch in the training tokens."""
+    """For each node of the tree and each of its halvings, the log odds of the second half in the training tokens."""
     levels = [class_tokens.reshape(BRANCHES ** (level + 1), -1).sum(1).reshape(-1, BRANCHES) for level in range(LEVELS)]
     counts = np.concatenate(levels) + 1.0
-    return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+    bias = np.zeros(counts.shape, np.float32)
+    for halving in range(HALVINGS):
+        halves = counts.reshape(len(counts), 1 << halving, 2, -1).sum(3)
+        bias[:, 1 << halving:2 << halving] = np.log(halves[:, :, 1] / halves[:, :, 0])
+    return bias
 
 
-def _scores(weights: np.ndarray, bias: np.ndarray, node: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials of the branches' scores, and their sums. Scores stay within SCORE_LIMIT, so nothing overflows."""
-    scores = bias.take(node, axis=0)
-    for column in feature.T:
-        scores += weights.take(column, axis=0)
-    np.exp(np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
-    return scores, np.einsum("ij->i", scores)
+def half_scores(weights: np.ndarray, bias: np.ndarray, node: np.ndarray, branch: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How strongly each halving on the way to ``branch`` favours the half taken, and the places of the weights used.
+
+    Scores stay within SCORE_LIMIT, so that nothing overflows.
+    """
+    places = PLACES.take(branch, axis=1)
+    used = (feature.T * BRANCHES)[:, None] + places
+    scores = bias.ravel().take(node * BRANCHES + places)
+    for column in used:
+        scores += weights.take(column)
+    scores *= HALVES.take(branch, axis=1)
+    return np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT, out=scores), used
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,27 +160,20 @@ def _rare_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(bias: np.ndarray, bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adaptive gradient steps over every token of this partition's texts; each row of weights with its number of uses."""
-    weights = np.zeros((1 << bits, BRANCHES), np.float32)
-    squares, uses = np.full(len(weights), 1e-6, np.float32), np.zeros(len(weights), np.int64)
+    """Gradient steps over every token of this partition's texts, shorter the more often a row of weights was used."""
+    weights, uses = np.zeros(BRANCHES << bits, np.float32), np.zeros(1 << bits, np.int64)
     for batch in tb.chunks(batches):
         word, kind, offsets = tokens(batch.column("text"))
         context = contexts(word, offsets)
         for begin in range(0, len(word), BATCH):
             node, branch, feature = choices(context[begin:begin + BATCH], kind[begin:begin + BATCH], bits)
-            error, total = _scores(weights, bias, node, feature)
-            error /= total[:, None]
-            error[np.arange(len(branch)), branch] -= 1
-            rows, at, n = np.unique(feature, return_inverse=True, return_counts=True)
-            gradient = np.zeros((len(rows), BRANCHES), np.float32)
-            for column in at.reshape(feature.shape).T:
-                np.add.at(gradient.ravel(), (column[:, None] * BRANCHES + np.arange(BRANCHES)).ravel(), error.ravel())
-            squares[rows] += np.einsum("ij,ij->i", gradient, gradient)
-            uses[rows] += n
-            gradient *= (RATE * np.sqrt(BRANCHES / 8 / squares[rows], dtype=np.float32))[:, None]
-            weights[rows] -= gradient
-    used = np.flatnonzero(uses).astype(np.int32)
-    yield pa.RecordBatch.from_pydict({"feature": used, "uses": uses[used], "weights": _packed(weights[used].astype(np.float16))})
+            scores, used = half_scores(weights, bias, node, branch, feature)
+            np.add.at(uses, feature.ravel(), 1)
+            error = HALVES.take(branch, axis=1) / (1 + np.exp(scores))
+            rate = RATE / np.sqrt(uses.take(feature.T), dtype=np.float32)
+            np.add.at(weights, used.ravel(), (rate[:, None] * error).ravel())
+    seen = np.flatnonzero(uses).astype(np.int32)
+    yield pa.RecordBatch.from_pydict({"feature": seen, "uses": uses[seen], "weights": _packed(weights.reshape(-1, BRANCHES)[seen].astype(np.float16))})
 
 
 def _packed(rows: np.ndarray) -> pa.Array:
@@ -197,7 +203,7 @@ def _mean_weights(bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 def _score(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = model.value
-    bits, weights = int(known["weights"].shape[0]).bit_length() - 1, known["weights"].astype(np.float32)
+    bits, weights = int(known["weights"].shape[0]).bit_length() - 1, known["weights"].astype(np.float32).ravel()
     for batch in tb.chunks(batches):
         word, kind, offsets = tokens(batch.column("text"))
         at = tb.member(word, known["frequent"])
@@ -206,8 +212,8 @@ def _score(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         for begin in range(0, len(word), BATCH):
             part = slice(begin, begin + BATCH)
             node, branch, feature = choices(context[part], kind[part], bits)
-            scores, total = _scores(weights, known["bias"], node, feature)
-            classes[part] = np.log(scores[np.arange(len(branch)), branch] / total).reshape(LEVELS, -1).sum(0, dtype=np.float64)
+            scores, _ = half_scores(weights, known["bias"], node, branch, feature)
+            classes[part] = -np.log1p(np.exp(-scores)).sum(0).reshape(LEVELS, -1).sum(0, dtype=np.float64)
         sums = lambda values: np.add.reduceat(values, offsets[:-1])
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "n_tokens": np.diff(offsets),

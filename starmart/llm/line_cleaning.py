@@ -4,8 +4,9 @@ A line is removed when it breaks one of these rules:
 
 * punctuation: words end in repeated marks (``!!``), or the line is of some length, has no sentence
   end anywhere and does not end like prose;
-* navigation: separators such as ``|`` stand between the words;
-* boilerplate: it repeats an earlier line, is full of symbols, or holds a stock phrase of web pages.
+* navigation: separators such as ``|`` stand between short entries, or it is one of several short lines
+  in a row that do not end like prose;
+* boilerplate: it repeats an earlier line, is full of symbols, or is short and holds a stock phrase of web pages.
 
 A document is rejected when it is too short, repeats itself too much, or loses too large a share of
 its words with the removed lines.
@@ -30,9 +31,16 @@ MAX_SYMBOL_SHARE = 0.3
 MAX_SEPARATOR_SHARE = 0.3
 MAX_SHOUTED_SHARE = 0.3
 UNFINISHED_WORDS = 40
+ENTRY_WORDS = 3
+MENU_LINES = 5
+MENU_LINE_WORDS = 4
+MENU_LINE_CHARS = 40
+PHRASE_LINE_WORDS = 25
 
 SYMBOLS = b"#*$%&|<>"
-SEPARATORS = b"|>\xb7\xbb\xa2"  # also the last bytes of the middle dot, the double arrow and the bullet
+SEPARATORS = "|>/·»•›→"
+SENTENCE_ENDS = ".!?:;\"')…。！？”’»؟۔।"
+PAUSES = ",，、،"
 PHRASES = [b"all rights reserved", b"cookie policy", b"we use cookies", b"privacy policy", b"terms of use",
            b"terms of service", b"enable javascript", b"click here", b"sign up for our newsletter", b"lorem ipsum"]
 
@@ -47,6 +55,27 @@ def _table(marks: bytes) -> np.ndarray:
     return found
 
 
+def _last_characters(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes of the character before each end, as one number."""
+    found, more = np.zeros(len(ends), np.uint32), np.ones(len(ends), bool)
+    for back in range(4):
+        byte = data[np.maximum(ends - 1 - back, 0)]
+        found |= np.where(more, byte, 0).astype(np.uint32) << np.uint32(8 * back)
+        more &= (byte & 0xC0) == 0x80
+    return found
+
+
+def _is_any(characters: np.ndarray, marks: str) -> np.ndarray:
+    return np.isin(characters, np.array([int.from_bytes(mark.encode(), "big") for mark in marks], np.uint32))
+
+
+def _in_long_runs(flags: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
+    """Which flags are set in runs of at least ``length`` within one row."""
+    edge = np.flatnonzero(np.concatenate([[True], (flags[1:] != flags[:-1]) | (rows[1:] != rows[:-1]), [True]])) if len(flags) else np.zeros(1, int)
+    size = np.diff(edge)
+    return flags & np.repeat(size >= length, size)
+
+
 def _repeated(keys: np.ndarray) -> np.ndarray:
     """Which keys occur more than once."""
     ordered = np.sort(keys)
@@ -98,19 +127,26 @@ def judge(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray],
     again[full] = _not_first(line_hash)
 
     edges = np.append(line_starts, len(data))
-    last = data[ends - 1]
+    last = _last_characters(data, ends)
     shouted = (ends - starts > 1) & (last == 0x21) & (data[ends - 2] == 0x21)
-    stops = np.isin(last, np.frombuffer(b".!?:;\"')\x82\x9f\x9d\xa6", np.uint8))
+    stops = _is_any(last, SENTENCE_ENDS)
     share = lambda flags: tb.sums_between(flags, line_words) / np.maximum(words, 1)
     symbols = _table(SYMBOLS)[data]
-    separator = _table(SEPARATORS)[last] & (np.diff(np.searchsorted(np.flatnonzero(code_points), np.stack([starts, ends])), axis=0)[0] == 1)
+    points = np.concatenate([[0], np.cumsum(code_points)])
+    separator = _is_any(last, SEPARATORS) & (points[ends] - points[starts] == 1)
+    separators = tb.sums_between(separator, line_words)
+    entries = (separators > 1) & (words - separators <= ENTRY_WORDS * (separators + 1))
+    open_end = ~(stops | _is_any(last, PAUSES))[line_words[full + 1] - 1]
+    short = open_end & (words[full] <= MENU_LINE_WORDS) & (points[text_ends[full]] - points[line_starts[full]] <= MENU_LINE_CHARS)
+    menu = np.zeros(len(words), bool)
+    menu[full] = _in_long_runs(short, line_row[full], MENU_LINES)
     phrases = np.zeros(len(words), bool)
     phrases[np.searchsorted(line_starts, _phrase_places(data), side="right") - 1] = True
     bad = ((share(shouted) > MAX_SHOUTED_SHARE)
            | ((words >= UNFINISHED_WORDS) & (share(stops) == 0))
-           | (share(separator) > MAX_SEPARATOR_SHARE)
+           | (share(separator) > MAX_SEPARATOR_SHARE) | entries | menu
            | (tb.sums_between(symbols, edges) > MAX_SYMBOL_SHARE * np.maximum(words, 1))
-           | again | phrases) & (words > 0)
+           | again | (phrases & (words <= PHRASE_LINE_WORDS))) & (words > 0)
 
     lost = np.bincount(line_row, weights=words * bad, minlength=rows).astype(np.int64)
     n_repeat = tb.sums_between(repeats, word_offsets)

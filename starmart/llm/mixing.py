@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import stored
+from starmart.llm.storage import free_name, stored
 from starmart.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -101,11 +101,13 @@ def mixed_documents(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix itself: every document as often as its plan says, numbered by ``repetition``.
 
     Ids can be null or occur several times: rows are planned by a hash of all their columns, and
-    equal rows are drawn together.
+    equal rows are drawn together. If the documents have a column ``repetition``, it stays and the
+    number is called ``repetition_``.
     """
-    rows = documents.withColumn("row_key", F.xxhash64(*documents.columns))
-    sizes = (rows.select(F.col("row_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    key, plan = free_name(documents, "row_key"), free_name(documents, "plan")
+    rows = documents.withColumn(key, F.xxhash64(*documents.columns))
+    sizes = (rows.select(F.col(key).alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
              .groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
-    copies = _planned(sizes, seed).where("copies > 0").select(F.col("doc_id").alias("p_key"), F.col("source").alias("p_source"), "copies")
-    return (rows.join(copies, (F.col("row_key") == F.col("p_key")) & F.col("source").eqNullSafe(F.col("p_source")))
-            .withColumn("repetition", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*documents.columns, "repetition"))
+    copies = _planned(sizes, seed).where("copies > 0").select(F.struct("doc_id", "source", "copies").alias(plan))
+    joined = rows.join(copies, (F.col(key) == F.col(plan)["doc_id"]) & F.col("source").eqNullSafe(F.col(plan)["source"]))
+    return joined.select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col(plan)["copies"].cast("int"))).alias(free_name(documents, "repetition")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import textbytes as tb
 from starmart.llm.components import connected_components
-from starmart.llm.storage import stored
+from starmart.llm.storage import free_name, stored
 from starmart.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -136,13 +136,13 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Ids can be null or occur several times, so rows are told apart by a hash of all their columns.
     """
-    rows = documents.withColumn("row_key", F.xxhash64(*documents.columns))
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key").alias("row_key"))
-    first = (rows.select("row_key", "doc_id").distinct().join(groups, "row_key").groupBy("component_id")
-             .agg(F.min(order)["row_key"].alias("row_key")).select("row_key"))
-    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(documents.columns)
+    key = free_name(documents, "row_key")
+    rows = documents.withColumn(key, F.xxhash64(*documents.columns))
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(key), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(key).alias("row"))
+    first = rows.select(key, "doc_id").distinct().join(groups, key).groupBy("component_id").agg(F.min(order)["row"].alias(key)).select(key)
+    return rows.join(first, key, "left_semi").dropDuplicates([key]).select(documents.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,11 @@ def _remove(spark: SparkSession, path: str) -> None:
     if context._jsc is not None:
         folder = context._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or that with underscores behind it if ``table`` has such a column already."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,6 +37,84 @@ def test_bad_lines_go_and_documents_of_bad_lines_are_rejected(spark):
     assert rows[0].clean_text == rows[1].clean_text == good
 
 
+def verdict(text):
+    """The line rules, line by line in plain Python: how many words go."""
+    ends, lines = ".!?:;\"')…。！？”’»؟۔।", [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    words = [re.findall(r"[^\x20\x09-\x0D]+", line) for line in lines]
+    short = [len(own) <= 4 and len(line) <= 40 and own[-1][-1] not in ends + ",，、،" for own, line in zip(words, lines)]
+    lost = 0
+    for i, (own, line) in enumerate(zip(words, lines)):
+        first, last = i, i
+        while first and short[first - 1]:
+            first -= 1
+        while last + 1 < len(lines) and short[last + 1]:
+            last += 1
+        separators = sum(word in "|>/·»•›→" for word in own)
+        lost += len(own) * bool(
+            short[i] and last - first >= 4
+            or separators > 1 and len(own) - separators <= 3 * (separators + 1) or separators > 0.3 * len(own)
+            or sum(word.endswith("!!") for word in own) > 0.3 * len(own)
+            or len(own) >= 40 and not any(word[-1] in ends for word in own)
+            or len(re.findall(r"[#*$%&|<>]", line)) > 0.3 * len(own)
+            or line in lines[:i]
+            or len(own) <= 25 and any(phrase.decode() in line.lower() for phrase in line_cleaning.PHRASES))
+    return lost
+
+
+def test_line_rules_equal_brute_force(spark):
+    # Made-up menus, notices and prose.
+    menu = "About us | Contact us | Our team | Site map"
+    entries = "Home\nNews and views\nOur shops\nJobs\nHelp"
+    policy = " ".join(["The court read the privacy policy of the firm aloud, and nobody spoke."] * 1 + [prose(random.Random(4), 190)]).replace("\n", " ")
+    cyrillic, german = ("кот идет домой " * 14).strip(), ("der Gruß am Fuß " * 14).strip()
+    rows = ["\n".join(f"{menu} {i} | Page {i}" for i in range(10)), entries, entries + "\nA sentence ends here.", entries.replace("\n", ".\n"), policy,
+            "Read our Privacy Policy", cyrillic, german, cyrillic + "。", "a > b", "wow!! yes!! no", "! !! é!!", *texts(12)]
+    table = documents(spark, rows).cache()
+    got = {r.doc_id: (r.n_lost_words, r.kept) for r in line_cleaning.clean_lines(table).collect()}
+    base = {r.doc_id: r.base_failed for r in line_cleaning.clean_lines(table).collect()}
+    for r in table.collect():
+        lost = verdict(r.text)
+        assert got[r.doc_id] == (lost, not base[r.doc_id] and lost <= 0.5 * counts(r.text)[0]), r.text
+    assert [got[3 * i][1] for i in (0, 4)] == [False, True] and got[18][0] == 42
+
+
+def test_kernel_model_equals_plain_ridge_regression(spark):
+    # Made-up languages with other vowels and consonants.
+    rows = [(i, prose(random.Random(i), 12).translate(str.maketrans("aeioubdgk", "ouaeivzhj") if i % 2 else {}), "ab"[i % 2]) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    grams = [{text.lower()[i:i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)} for _, text, _ in rows]
+    kernel = np.array([[len(x & y) / (len(x) * len(y)) ** 0.5 for y in grams] for x in grams])
+    truth = np.array([[lang == name for name in "ab"] for *_, lang in rows], float)
+    plain = kernel[40:, :40] @ np.linalg.solve(kernel[:40, :40] + language.RIDGE * np.eye(40), truth[:40])
+    got = language.predict(table.where("doc_id >= 40"), *language.fit(table.where("doc_id < 40"))).orderBy("doc_id").collect()
+    clear = np.abs(plain[:, 0] - plain[:, 1]) > 0.05  # n-grams that share a place move scores a little
+    assert clear.sum() > 10 and all(r.lang_pred == "ab"[k] for r, k, sure in zip(got, plain.argmax(1), clear) if sure)
+    assert np.abs(np.array([r.score for r in got]) - np.clip(plain.max(1), 0, 1)).max() < 0.05
+
+
+def test_many_labels_share_one_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_SAMPLE", 60)
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 30)
+    table = spark.range(2000).selectExpr("id AS doc_id", "concat('text of ', id) AS text", "concat('l', id % 40) AS lang")
+    languages, matrix = language.fit(table)
+    assert 0 < len(languages) <= 30 and matrix.shape[1] == len(languages)
+
+
+def test_stages_keep_columns_with_their_own_names(spark, tmp_path):
+    table = documents(spark, [prose(random.Random(i), 60) for i in range(8)])
+    own = ["score", "lang_pred", "row_key", "repetition", "copies", "plan", "added", "text_key", "component_id", "share"]
+    for name in own:
+        table = table.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    spark.createDataFrame([("q", "nothing like it")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns[:len(table.columns)] == table.columns
+    assert docs.columns[len(table.columns):] == ["repetition_"]
+    rows = docs.collect()
+    assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in own)
+
+
 def test_languages_of_unseen_texts(spark):
     # Made-up languages: the same words in two spellings.
     rows = [(i, ("".join(c + "h" * (c in "bdgkpt") for c in t) if i % 2 else t), "ab"[i % 2]) for i, t in

@@ -47,6 +47,20 @@ def test_contexts_of_known_numbers_find_unknown_ones(spark):
     assert masked[0].text == masked[9].text == "Please call me at [phone] today" and masked[10].text == masked[10].all_text
 
 
+def test_numbers_are_found_whole(spark):
+    seeds = [f"Please call me at +1 (20{i}) 555-010{i} today" for i in range(9)]
+    forms = ["(555) 123-4567", "555 123 4567", "555.123.4567", "(5551234)"]
+    rows = [(50, f"Please call me at {form} today") for form in forms] + [(50, None), (50, "room 12 a1b2c3d4 2024-06-01T10")]
+    table = documents(spark, seeds).select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    table = table.withColumn("added", F.lit("own")).withColumn("text_key", F.lit(7))
+    found = identifiers.personal_data(table).where("doc_id = 50").collect()
+    assert sorted([tuple(s) for s in r.added] for r in found) == [[], [], [(18, 3, 30)], [(18, 3, 30)], [(18, 3, 32)], [(19, 3, 26)]]
+    masked = identifiers.masked_documents(table)
+    assert masked.columns == table.columns and masked.where("added = 'own' AND text_key = 7").count() == 15
+    assert masked.where("text = 'Please call me at [phone] today'").count() == 12
+    assert masked.where("text = 'Please call me at ([phone]) today'").count() == 1
+
+
 def test_query_on_files(spark, tmp_path):
     documents(spark, ["ip 10.0.0.1 to a.b@example.org, card 4111 1111 1111 1111", None]).write.parquet(str(tmp_path / "documents.parquet"))
     first, second = identifiers.document_identifiers(spark, str(tmp_path)).orderBy("doc_id").collect()

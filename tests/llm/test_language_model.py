@@ -41,8 +41,8 @@ def test_probabilities_of_all_classes_add_up_to_one():
     bias = language_model.node_biases(random.integers(0, 9, len(classes)))
     context = np.tile(random.integers(0, 2**63, 3, dtype=np.uint64), (len(classes), 1))
     node, branch, feature = language_model.choices(context, classes, 12)
-    scores, total = language_model._scores(weights, bias, node, feature)
-    chosen = scores[np.arange(len(branch)), branch] / total
+    scores, _ = language_model.half_scores(weights.ravel(), bias, node, branch, feature)
+    chosen = (1 / (1 + np.exp(-scores.astype(float)))).prod(0)
     assert math.isclose(chosen.reshape(language_model.LEVELS, -1).prod(0).sum(), 1, rel_tol=1e-4)
 
 
