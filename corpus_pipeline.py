@@ -17,11 +17,7 @@ from starmart.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter, and fills in a missing ``lang`` where some documents have one to learn from."""
-    model = language.fit(docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text"))))
-    if not model[0]:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict(docs, *model, keep=docs.columns).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return language.with_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
