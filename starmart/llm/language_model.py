@@ -30,6 +30,7 @@ LEVELS = 3
 CLASSES = BRANCHES ** LEVELS
 MAX_FEATURE_BITS = 20  # 64 MB of weights in each task
 BATCH = 4096
+TASK_TOKENS = 5_000_000  # tokens that a task trains on if there is enough work for all cores; each task writes weights of its own
 RATE = 0.25
 SCORE_LIMIT = 60
 # For each branch the four halvings that lead to it: their places in a row of weights, and the half taken (-1 or 1).
@@ -246,7 +247,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     train_tokens = int(class_tokens.sum())
 
     bias, bits = node_biases(class_tokens), feature_bits(train_tokens)
-    trained = training.mapInArrow(partial(_train, bias, bits), "feature int, uses long, weights binary")
+    tasks = max(context.defaultParallelism, train_tokens // TASK_TOKENS)
+    trained = training.coalesce(tasks).mapInArrow(partial(_train, bias, bits), "feature int, uses long, weights binary")
     means = trained.repartition("feature").mapInArrow(partial(_mean_weights, bits), "feature int, weights binary").toArrow().combine_chunks()
     weights = np.zeros((1 << bits, BRANCHES), np.float16)
     for part in means.to_batches():
