@@ -2,8 +2,11 @@
 
 import re
 
-from starmart.plans.identity import customer_identity_resolution
+from pyspark.sql import functions as F
+
+from starmart.plans.identity import customer_identity_resolution, link_edges, number_members
 from starmart.sources.tables import read_transactions
+from tests.fixtures import edge_feed
 
 TITLES = ("dr.", "mr.", "mrs.", "ms.", "prof.")
 
@@ -52,3 +55,14 @@ def test_components_match_union_find(spark, sf001):
            ((r.rep_full_name, r.rep_marital_status, r.rep_gender, r.rep_birthdate), r.component_size)
            for r in customer_identity_resolution(spark, sf001).collect()}
     assert got == want
+
+
+def test_links_are_pairs_of_member_numbers(spark):
+    feed = edge_feed(spark).withColumns({"has_customer": F.expr("birthdate IS NOT NULL"), "has_location": F.lit(True)})
+    other = feed.where("full_name = 'Ann Lee'").withColumn("marital_status", F.lit("Married"))
+    members = number_members(feed.union(other))
+    number = {(r.full_name, r.marital_status): r.member for r in members.collect()}
+    assert sorted(number, key=number.get) == sorted(number)
+    ends = {number["Ann Lee", "Single"], number["Ann Lee", "Married"]}
+    links = [set(r) for r in link_edges(feed.union(other), members).collect()]
+    assert links == [ends, ends]
