@@ -31,16 +31,18 @@ def fill_incomplete(rows: DataFrame) -> DataFrame:
     """Landed rows with customer, product and location filled where only one known member fits.
 
     Values that are present never change. ``<dimension>_filled`` tells which tuples were filled.
+    Rows without a gap pass as they are; only the others are joined to what fits them.
     """
-    out = rows.select(*LANDED_COLUMNS)
-    for dim in DIMENSIONS:
-        label = "location_filled" if dim.name == "geo" else f"{dim.name}_filled"
+    labels = {dim: "location_filled" if dim.name == "geo" else f"{dim.name}_filled" for dim in DIMENSIONS}
+    whole = all_present([a for dim in DIMENSIONS for a in dim.attributes])
+    out = rows.select(*LANDED_COLUMNS).where(~whole)
+    for dim, label in labels.items():
         r, fits = out.alias("r"), only_fits(rows, dim).alias("f")
         joined = r.join(fits, null_safe_match(r, fits, dim.attributes), "left")
         out = joined.select(
             *[F.coalesce(f"r.{c}", f"f._fit.{c}").alias(c) if c in dim.attributes else F.col(f"r.{c}") for c in out.columns],
             F.col("f._fit").isNotNull().alias(label))
-    return out
+    return out.unionByName(rows.select(*LANDED_COLUMNS, *[F.lit(False).alias(label) for label in labels.values()]).where(whole))
 
 
 def repair_incomplete_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
