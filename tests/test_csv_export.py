@@ -35,3 +35,10 @@ def test_export_is_read_in_blocks_and_keeps_fields_with_line_breaks(spark, tmp_p
     text = open(path, newline="").read()
     assert path.endswith("/2024-04-01_transactions.csv") and text.startswith(",".join(BRONZE_COLUMNS) + "\n")
     assert text.count("order_id") == 1 and [p.name for p in tmp_path.glob("[!.]*")] == ["2024-04-01_transactions.csv"]
+
+
+def test_generated_export_is_written_by_several_tasks(spark, tmp_path):
+    tables = generate_transactions(spark, 300, 20, dt.date(2024, 4, 1), 42)
+    rows = denormalize(*[tables[t] for t in ("src_orders", "src_customers", "src_products", "src_locations")]).repartition(4, "order_id")
+    got = read_export_csv(spark, export_csv(rows, str(tmp_path)))
+    assert got.exceptAll(rows).isEmpty() and got.count() == 300
