@@ -10,16 +10,19 @@ from starmart.schemas import CUSTOMER
 from starmart.sources.tables import read_transactions
 
 BASKET = [*CUSTOMER.attributes, "order_date"]
+#: Rows whose baskets one task pairs up, so that its memory does not grow with the feed.
+ROWS_PER_TASK = 250_000
 
 
-def companions(rows: DataFrame, top: int = 10) -> DataFrame:
+def companions(rows: DataFrame, top: int = 10, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """For every product, the ``top`` others that share the most baskets with it.
 
     A basket is what one customer ordered on one UTC day; letter case of product codes is ignored.
     ``lift`` compares how often the companion is in the product's baskets with how often it is in any.
     """
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // rows_per_task))
     items = (rows.withColumn("order_date", utc_date("order_datetime")).where(all_present([*BASKET, "product_code"]))
-             .select(*BASKET, F.upper("product_code").alias("product_code")).distinct())
+             .select(*BASKET, F.upper("product_code").alias("product_code")).repartition(tasks, *BASKET).distinct())
     in_baskets = items.groupBy("product_code").agg(F.count(F.lit(1)).alias("_baskets"))
     total = items.select(*BASKET).distinct().count()  # one number reaches the driver
     others = items.withColumnRenamed("product_code", "companion_code")

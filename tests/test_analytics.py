@@ -55,3 +55,13 @@ CASES = [
 def test_job_matches_reference(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_baskets_are_paired_by_more_tasks_when_there_are_more_rows(spark):
+    rows = spark.range(300).selectExpr(
+        "concat('Customer ', id div 3) AS full_name", "'Single' AS marital_status", "'Female' AS gender", "DATE'1990-12-31' AS birthdate",
+        "TIMESTAMP'2024-05-01 08:00:00' AS order_datetime", "concat('code-', id % 3) AS product_code")
+    got = baskets.companions(rows, rows_per_task=10)
+    assert ", 30), REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert sorted((r.product_code, r.companion_rank, r.shared_baskets) for r in got.collect()) == [
+        (f"CODE-{i}", rank, 100) for i in range(3) for rank in (1, 2)]
