@@ -79,11 +79,13 @@ def assign_keys(staged: DataFrame, existing: DataFrame, attributes: Sequence[str
 
     ``existing`` is the key map so far (``key`` plus the attributes). Returns the batch's
     members with their keys. Matching is NULL-safe, so a member with a NULL field keeps its key.
+    The members are written once, as the batch they come from is many times larger.
     """
-    members = staged.select(*attributes).distinct()
-    known = members.alias("m").join(existing.alias("e"), null_safe_match(members.alias("m"), existing.alias("e"), attributes), "inner") \
-        .select(F.col(f"e.{key}").alias(key), *[F.col(f"m.{c}").alias(c) for c in attributes])
-    new = members.alias("m").join(existing.alias("e"), null_safe_match(members.alias("m"), existing.alias("e"), attributes), "left_anti")
+    m, e = staged.select(*attributes).distinct().alias("m"), existing.withColumn("_known", F.lit(True)).alias("e")
+    matched = m.join(e, null_safe_match(m, e, attributes), "left").select(f"e.{key}", *[f"m.{c}" for c in attributes], "_known")
+    path = new_run_dir(staged.sparkSession, "members")
+    matched.write.mode("overwrite").parquet(path)
+    members = staged.sparkSession.read.schema(matched.schema).parquet(path)
     top = existing.agg(F.max(key)).first()[0] or 0  # one scalar reaches the driver
-    numbered = number_rows(new, key, list(attributes), base=int(top))
-    return known.unionByName(numbered.select(key, *attributes))
+    numbered = number_rows(members.where("_known IS NULL").select(*attributes), key, list(attributes), base=int(top))
+    return members.where("_known").select(key, *attributes).unionByName(numbered.select(key, *attributes))

@@ -76,3 +76,14 @@ def test_change_feed_rebuilds_snapshot_and_lagging_consumer(spark, sf0001):
     assert mark.year == 1900
     caught_up = changes_since(feed, mark, CUSTOMER.key)
     assert caught_up.count() == caught_up.select(CUSTOMER.key).distinct().count() == star.snapshot(CUSTOMER).count()
+
+
+def test_members_are_taken_from_their_batch_once(spark, tmp_path):
+    members = "full_name STRING, marital_status STRING, gender STRING, birthdate DATE"
+    born = dt.date(1990, 12, 31)
+    ann, bo, cy = ("Ann Lee", None, "Female", born), ("Bo Chen", "Single", "Male", born), ("Cy Diaz", "Single", None, None)
+    spark.createDataFrame([cy, ann, bo, ann, bo], members).write.parquet(str(tmp_path / "batch"))
+    known = spark.createDataFrame([(7, *ann), (9, "Di Fox", "Single", "Female", born)], f"customer_key BIGINT, {members}")
+    staged = assign_keys(spark.read.parquet(str(tmp_path / "batch")), known, CUSTOMER.attributes, CUSTOMER.key)
+    assert {tuple(r) for r in staged.collect()} == {(7, *ann), (10, *bo), (11, *cy)}
+    assert not [f for f in staged.inputFiles() if "/batch/" in f]  # later steps no longer read the whole batch
